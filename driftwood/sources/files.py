@@ -1,8 +1,8 @@
 """File sources and sinks: landing-area listing, format detection, CSV and JSON in and out, raw documents.
 
 All reads and writes go through Spark's own file sources, so paths may be any Hadoop-compatible URI
-and the work is split over executors. Listings use the ``binaryFile`` source with only metadata
-columns selected; the file content is never read for a listing.
+and the work is split over executors. Listings are metadata only, through the session's Hadoop
+filesystem; the file content is never read for a listing.
 """
 
 from __future__ import annotations
@@ -19,26 +19,34 @@ ERROR_UNSUPPORTED = "no supported format"
 
 # CSV options shared by every writer and reader here, so text survives a round trip exactly:
 # doubled quotes inside quoted fields, records that span lines, and no trimming of padding.
+# NULL is written as an unquoted empty field and an empty string as "" so the two stay distinct; on
+# read a quoted empty field becomes a marker that is turned back into "" (see read_exported_csv).
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+EMPTY_MARKER = "\u0000driftwood-empty"
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "emptyValue": EMPTY_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
 
 
+def restore_empty(col: Column) -> Column:
+    """Turn the quoted-empty marker back into an empty string."""
+    return F.when(col == F.lit(EMPTY_MARKER), F.lit("")).otherwise(col)
+
+
 class FormatDetectionError(ValueError):
     """A landing directory is empty or holds no file of a supported format."""
 
@@ -51,20 +59,52 @@ def escape_glob(path: str) -> str:
     return "".join(out)
 
 
+def _hidden(name: str) -> bool:
+    return name.startswith("_") or name.startswith(".")
+
+
+def list_file_status(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, length, modification millis) of every visible file under ``path``, recursively.
+
+    This is a metadata listing through the session's Hadoop filesystem, the same listing Spark's
+    own file index performs; it includes zero-length files, which a file scan would skip. Names
+    starting with ``_`` or ``.`` (and folders so named) are hidden, as for Spark's file sources.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    out, stack = [], [root]
+    while stack:
+        for st in fs.listStatus(stack.pop()):
+            name = st.getPath().getName()
+            if _hidden(name):
+                continue
+            if st.isDirectory():
+                stack.append(st.getPath())
+            else:
+                out.append((st.getPath().toUri().getPath(), int(st.getLen()), int(st.getModificationTime())))
+    return sorted(out)
+
+
 def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """The files under ``path`` (subdirectories included) as rows of path, length and modified time.
 
-    ``path`` is the plain path (the ``file:`` scheme is dropped, percent-encoding undone).
+    ``path`` is the plain path as written (no scheme, no percent-encoding). ``glob`` filters by
+    file name (``fnmatch`` rules, case-sensitive).
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(path)
-    return files.select(
-        decode_file_uri(F.col("path")).alias("path"),
-        F.col("length").cast("bigint").alias("length"),
-        F.col("modificationTime").alias("modified"),
-    )
+    import fnmatch
+
+    rows = [
+        (p, n, m)
+        for p, n, m in list_file_status(spark, path)
+        if glob is None or fnmatch.fnmatchcase(p.rsplit("/", 1)[-1], glob)
+    ]
+    schema = "path string, length bigint, modified_ms bigint"
+    df = spark.createDataFrame(rows, schema) if rows else spark.createDataFrame([], schema)
+    return df.select("path", "length", F.timestamp_millis("modified_ms").alias("modified"))
 
 
 def format_of(path: Column) -> Column:
@@ -116,7 +156,7 @@ def read_csv(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
     Malformed input fails the read instead of being dropped.
     """
     df = (
-        spark.read.options(**CSV_READ_OPTIONS)
+        spark.read.options(**{k: v for k, v in CSV_READ_OPTIONS.items() if k != "emptyValue"})
         .option("inferSchema", "true" if infer else "false")
         .option("mode", "FAILFAST")
         .csv(path)
@@ -133,7 +173,9 @@ def export_csv(df: DataFrame, path: str, files: int | None = None) -> None:
 
 def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read files written by :func:`export_csv` back under a known schema."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    fixes = {f.name: restore_empty(F.col(f"`{f.name}`")) for f in df.schema.fields if f.dataType.typeName() == "string"}
+    return df.withColumns(fixes) if fixes else df
 
 
 def append_json(df: DataFrame, path: str) -> bool:
