@@ -434,9 +434,18 @@ class _BatchWriter:
         return df.select(*cols)
 
     def _publish(self, spark, name: str, df: DataFrame, part: str) -> int:
+        """Replace exactly this batch's partition (a static partition overwrite) and count it."""
         self._ensure_table(spark, name, df.schema)
-        aligned = self._aligned(spark, name, df)
-        aligned.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+        aligned = self._aligned(spark, name, df).drop(BATCH_COLUMN)
+        view = f"_driftwood_batch_{uuid.uuid4().hex[:12]}"
+        aligned.createOrReplaceTempView(view)
+        try:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {quote_ident(name)} PARTITION ({quote_ident(BATCH_COLUMN)} = '{part}') "
+                f"SELECT * FROM {view}"
+            )
+        finally:
+            spark.catalog.dropTempView(view)
         return spark.table(name).where(F.col(BATCH_COLUMN) == F.lit(part)).count()
 
     # -- one micro-batch ------------------------------------------------------------------------
@@ -507,6 +516,9 @@ class _BatchWriter:
                 else:
                     rows = self._publish(spark, cfg["table"], out, part)
                 raw.unpersist()
+                if cfg.get("on_batch") is not None:
+                    published = spark.table(cfg["table"]).where(F.col(BATCH_COLUMN) == F.lit(part)).drop(BATCH_COLUMN)
+                    cfg["on_batch"](published, batch_id)
         report = BatchReport(batch_id, self._batch_files(batch_id, len(paths)), rows, quarantined, version)
         self.reports.append(report)
         fail_at = cfg.get("fail_after_write")
@@ -541,6 +553,7 @@ def ingest(
     quarantine_table: str | None = None,
     table_location: str | None = None,
     fail_after_write: int | None = None,
+    on_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> IngestResult:
     """Ingest the files landed under ``source`` that this ``state_dir`` has not committed yet.
 
@@ -550,8 +563,9 @@ def ingest(
     ``max_files_per_trigger`` files and the call returns; with ``"processing_time"`` the stream keeps
     polling until ``timeout`` seconds pass. An ``available_now`` run that exceeds ``timeout`` is
     stopped and raises :class:`IngestTimeout`. ``transform`` maps each batch frame on its way to the
-    table. ``fail_after_write`` makes that batch fail once after its rows are written, to drill
-    recovery.
+    table. ``on_batch(rows, batch_id)`` runs after a batch is published, with that batch's rows as
+    stored, to feed downstream tables; it must itself be idempotent per batch id.
+    ``fail_after_write`` makes that batch fail once after its rows are written, to drill recovery.
     """
     if evolution not in ("add_new_columns", "none"):
         raise ValueError(f"unknown evolution mode {evolution!r}")
@@ -590,6 +604,7 @@ def ingest(
         "lineage": lineage,
         "table_locations": locations,
         "fail_after_write": fail_after_write,
+        "on_batch": on_batch,
     }
     writer_fn = _BatchWriter(cfg)
     reader = (
