@@ -8,6 +8,7 @@ that everything a job writes stays under the shared scratch root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -43,3 +44,32 @@ def overwrite_table(df: DataFrame, name: str) -> None:
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
+
+
+def append_evolving(df: DataFrame, name: str) -> None:
+    """Append by column name, widening the table first; older rows read NULL in new columns.
+
+    Columns are matched ignoring case. A stored column keeps its type (incoming values are cast to
+    it) and is never dropped; columns the batch lacks are written as NULL.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        df.write.format("parquet").saveAsTable(name)
+        return
+    spark.catalog.refreshTable(name)
+    stored = spark.table(name).schema
+    known = {f.name.lower() for f in stored.fields}
+    new = [f for f in df.schema.fields if f.name.lower() not in known]
+    if new:
+        ddl = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in new)
+        spark.sql(f"ALTER TABLE {quote_ident(name)} ADD COLUMNS ({ddl})")
+        spark.catalog.refreshTable(name)
+        stored = spark.table(name).schema
+    have = {c.lower(): c for c in df.columns}
+    aligned = df.select(
+        *[
+            (F.col(f"`{have[f.name.lower()]}`") if f.name.lower() in have else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in stored.fields
+        ]
+    )
+    aligned.write.insertInto(name)

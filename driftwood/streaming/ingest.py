@@ -639,5 +639,10 @@ def ingest(
 
 
 def read_bronze(spark: SparkSession, table: str) -> DataFrame:
-    """The bronze table without its internal batch column."""
+    """The bronze table without its internal batch column.
+
+    The table is refreshed first: the stream widens it from its own session, and another session's
+    cached metadata would still show the older schema.
+    """
+    spark.catalog.refreshTable(table)
     return spark.table(table).drop(BATCH_COLUMN)
