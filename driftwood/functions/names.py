@@ -70,3 +70,30 @@ def clean_name_expr(name: Column, position: Column) -> Column:
     return F.when(F.coalesce(stripped, F.lit("")) == "", F.concat(F.lit("unnamed_col_"), position.cast("string"))).otherwise(
         stripped
     )
+
+
+def _clean_header_arrays(headers):
+    import pandas as pd
+
+    return pd.Series([clean_names(blank_to_positional(list(h))) if h is not None else None for h in headers])
+
+
+def cleaned_header(header: Column) -> Column:
+    """Cleaned, de-duplicated names for an ``array<string>`` header (blank cells become ``_c<i>``).
+
+    A vectorised pandas UDF: the per-name rules are tiny, the arrays arrive in Arrow batches.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    udf = pandas_udf(_clean_header_arrays, "array<string>")
+    return udf(header)
+
+
+def header_name_rows(headers, path_col: str = "path", header_col: str = "header"):
+    """One row per (file, position) with the raw name (blank -> ``_c<i>``) and the cleaned name."""
+    raw = F.transform(F.col(header_col), lambda n, i: F.when(F.coalesce(n, F.lit("")) == "", F.concat(F.lit("_c"), i.cast("string"))).otherwise(n))
+    with_clean = headers.select(F.col(path_col), raw.alias("_raw"), cleaned_header(F.col(header_col)).alias("_clean"))
+    return with_clean.select(
+        path_col,
+        F.posexplode(F.arrays_zip(F.col("_raw").alias("raw_name"), F.col("_clean").alias("clean_name"))).alias("position", "_z"),
+    ).select(path_col, F.col("position").cast("bigint").alias("position"), F.col("_z.raw_name").alias("raw_name"), F.col("_z.clean_name").alias("clean_name"))

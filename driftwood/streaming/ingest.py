@@ -646,3 +646,13 @@ def read_bronze(spark: SparkSession, table: str) -> DataFrame:
     """
     spark.catalog.refreshTable(table)
     return spark.table(table).drop(BATCH_COLUMN)
+
+
+def csv_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """(path, header) for CSV files: the first record of each file, read from a short prefix."""
+    prefixes = (
+        spark.read.format("binaryFile")
+        .load([escape_glob(p) for p in paths])
+        .select("path", F.substring("content", 1, HEADER_PREFIX_BYTES).alias("prefix"))
+    )
+    return prefixes.mapInPandas(_header_rows, "path string, header array<string>")
