@@ -11,9 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one source table (``<tables_dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def load(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one source table (``<tables_dir>/<name>.parquet``).
+
+    A Parquet file is split by row groups, so a small table can arrive as a single partition and
+    pin all its work to one core. With ``spread`` such a scan is redistributed round-robin over the
+    default parallelism; filters and column pruning still reach the scan below that exchange. A
+    large table already has more partitions than cores and is left as it is.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

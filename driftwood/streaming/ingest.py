@@ -247,27 +247,33 @@ class _BatchWriter:
                 if n.lower() not in {s.lower() for s in seen}:
                     seen.append(n)
 
-        parts = []
-        for header, group_paths in groups.items():
-            names = cleaned_by_header[header]
-            schema = T.StructType([T.StructField(f"_p{i}", T.StringType()) for i in range(len(names))])
-            frame = (
-                spark.read.options(**CSV_INGEST_OPTIONS)
-                .schema(schema)
-                .csv([escape_glob(p) for p in group_paths])
-                .select(
-                    *[
-                        F.when(F.col(f"_p{i}") == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f"_p{i}")).alias(n)
-                        for i, n in enumerate(names)
-                    ],
-                    F.col("_metadata.file_path").alias("_path"),
-                )
-            )
-            parts.append(frame)
-        raw = parts[0]
-        for p in parts[1:]:
-            raw = raw.unionByName(p, allowMissingColumns=True)
-        raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
+        # One scan over every file of the batch under positional names, wide enough for the widest
+        # header; each file's header group then decides which position feeds which column.
+        width = max(len(h) for h in groups)
+        schema = T.StructType([T.StructField(f"_p{i}", T.StringType()) for i in range(width)])
+        all_paths = [p for group_paths in groups.values() for p in group_paths]
+        positional = (
+            spark.read.options(**CSV_INGEST_OPTIONS)
+            .schema(schema)
+            .csv([escape_glob(p) for p in all_paths])
+            .withColumn("_path", F.col("_metadata.file_path"))
+            .withColumn("_plain", decode_file_uri(F.col("_path")))
+        )
+        group_of = [(_plain(p) if p.startswith("file:") else p, g) for g, (_, ps) in enumerate(groups.items()) for p in ps]
+        # One row per file of this batch; Spark broadcasts it when its size allows, else shuffles.
+        files_df = spark.createDataFrame(group_of, "_plain string, _g int")
+        tagged = positional.join(files_df, "_plain")
+        columns_out = []
+        for name in seen:
+            cases = None
+            for g, header in enumerate(groups):
+                lowered = [n.lower() for n in cleaned_by_header[header]]
+                if name.lower() in lowered:
+                    pos = lowered.index(name.lower())
+                    cell = F.when(F.col(f"_p{pos}") == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f"_p{pos}"))
+                    cases = (F.when(F.col("_g") == g, cell)) if cases is None else cases.when(F.col("_g") == g, cell)
+            columns_out.append((cases if cases is not None else F.lit(None).cast("string")).alias(name))
+        raw = tagged.select(*columns_out, "_path").persist(StorageLevel.MEMORY_AND_DISK)
 
         def infer(names: list[str]) -> dict[str, str]:
             present = {c.lower(): c for c in raw.columns}
