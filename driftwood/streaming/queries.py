@@ -32,8 +32,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     picks the table's files; new files landing under that name arrive as new micro-batches.
     """
     folder = tables_dir.rstrip("/")
-    schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    glob = f"{name}.parquet"
+    schema = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -220,6 +221,10 @@ def streaming_capture_landing(
     The per-capture count of events already landed is operator state (``applyInPandasWithState``),
     so it carries across micro-batches and restarts. Each chunk is reduced to the ``limit`` lowest
     sequence numbers as it arrives, so a long capture never sits whole in one task's memory.
+
+    Lines of a capture are expected in sequence order across micro-batches, as a capture receives
+    them; landed events are never taken back, so a line that arrives after later lines of its
+    capture filled the limit is not landed.
     """
     root = root or new_run_dir(spark, "stream-capture")
     lines = stream_table(spark, tables_dir, "feed_lines", max_files).select("capture_id", "seq", "line")
