@@ -187,10 +187,16 @@ def append_json(df: DataFrame, path: str) -> bool:
 
 
 def read_raw_documents(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Each file under ``path`` as one row: its path and its whole text, byte for byte (UTF-8)."""
+    """Each file under ``path`` as one row: its path and its whole text, byte for byte (UTF-8).
+
+    File contents come from the ``binaryFile`` scan, which skips zero-length files; those are
+    joined back from the metadata listing as empty strings, so every file yields a row.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(path).select(
+    contents = reader.load(path).select(
         decode_file_uri(F.col("path")).alias("path"), F.decode(F.col("content"), "UTF-8").alias("raw_response")
     )
+    listing = list_files(spark, path, glob).select("path")
+    return listing.join(contents, "path", "left").select("path", F.coalesce("raw_response", F.lit("")).alias("raw_response"))
