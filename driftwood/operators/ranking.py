@@ -1,9 +1,10 @@
 """Ranking operators that stay balanced when one group holds a large share of the rows.
 
-``top_k_per_group`` keeps the first k rows of every group by a total order. A plain window partitioned
-by the group key sends a hot group to one task; here rows are first ranked inside (group, salt)
-buckets, only the k best of each bucket survive, and the final ranking sees at most ``salt * k`` rows
-per group. The result is exact: every row in a group's top k is in the top k of its own bucket.
+``top_k_per_group`` keeps the first k rows of every group by a total order. A full window partitioned
+by the group key would send a hot group to one task. For small k Spark's own partial group limit cuts
+every task's contribution to k rows per group before the shuffle; for large k rows are first ranked
+inside (group, salt) buckets, only the k best of each bucket survive, and the final ranking sees at
+most ``salt * k`` rows per group. Either way the result is exact.
 
 ``with_global_position`` numbers rows 1..n in a global order without a single-partition window: the
 sorted frame is checkpointed (so its partitioning is fixed), per-partition counts give offsets, and
@@ -32,9 +33,16 @@ def top_k_per_group(
 ) -> DataFrame:
     """Rows ranked 1..k within each group by ``order`` (which should be a total order).
 
-    ``salt_cols`` choose the columns hashed into buckets (default: all columns), so a group's rows are
-    spread over ``salt_buckets`` tasks before the final ranking.
+    For k up to ``spark.sql.optimizer.windowGroupLimitThreshold`` Spark plans a partial
+    ``WindowGroupLimit`` before the shuffle: every task forwards at most k rows per group, so a hot
+    group reaches its final task already cut down, and one window suffices. Above that threshold the
+    rows are first ranked inside (group, salt) buckets; ``salt_cols`` choose the columns hashed into
+    buckets (default: all columns).
     """
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if k <= threshold:
+        w = Window.partitionBy(*group_cols).orderBy(*order)
+        return df.withColumn(rank_col, F.row_number().over(w).cast("bigint")).where(F.col(rank_col) <= k)
     salt_src = [F.col(c) for c in (salt_cols or df.columns)]
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_src), F.lit(salt_buckets)))
     inner = Window.partitionBy(*group_cols, "_salt").orderBy(*order)

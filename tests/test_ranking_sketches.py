@@ -117,3 +117,15 @@ def test_bot_classifier_auc(spark, sf001):
 def test_odd_tables_run(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert approx.approx_distinct_editors_job(spark, odd).count() > 0
+
+
+def test_top_k_per_group_salted_path(spark):
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "2")
+    try:
+        rows = [("hot", i % 31, i) for i in range(2000)] + [("cold", 1, 1)]
+        df = spark.createDataFrame(rows, "g string, v bigint, id bigint")
+        got = sorted((r.g, r.rank, r.v, r.id) for r in top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("id").asc()], 3).collect())
+        hot = sorted([(v, i) for g, v, i in rows if g == "hot"], key=lambda t: (-t[0], t[1]))[:3]
+        assert got == sorted([("cold", 1, 1, 1)] + [("hot", n + 1, v, i) for n, (v, i) in enumerate(hot)])
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
