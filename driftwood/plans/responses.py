@@ -62,9 +62,6 @@ def kept_documents(responses: DataFrame) -> DataFrame:
     return ok.groupBy("response_id").agg(F.first("body").alias("raw_response"))
 
 
-METADATA_DOCUMENT_CAPTURE_SQL_NOTE = "validity of JSON is not expressible in portable SQL"
-
-
 def metadata_fields(documents: DataFrame) -> DataFrame:
     """Chart title, unit, time span, update date and selection size of each kept document."""
     doc = parse_fields(F.col("raw_response"), METADATA_SCHEMA)

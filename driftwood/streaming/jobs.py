@@ -201,18 +201,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     from driftwood.session import build_session
 
     spark = build_session("driftwood-bronze-job")
-    try:
-        runs = run_bronze_job(
-            spark,
-            args.landing,
-            args.state,
-            namespace_prefix=args.namespace_prefix,
-            location_root=args.location_root,
-            max_files_per_trigger=args.max_files_per_trigger,
-            raise_on_failure=False,
-        )
-    finally:
-        pass
+    runs = run_bronze_job(
+        spark,
+        args.landing,
+        args.state,
+        namespace_prefix=args.namespace_prefix,
+        location_root=args.location_root,
+        max_files_per_trigger=args.max_files_per_trigger,
+        raise_on_failure=False,
+    )
     for run in runs:
         print(json.dumps(asdict(run)))
     return 1 if any(r.error and r.format for r in runs) else 0
