@@ -120,6 +120,86 @@ def run_bronze_job(
     return runs
 
 
+# --- composed ingest jobs --------------------------------------------------------------------------
+
+# Type hints of the ten change-event fields landed from a feed capture.
+EVENT_HINTS = (
+    "id BIGINT, type STRING, title STRING, namespace BIGINT, comment STRING, user STRING, "
+    "bot BOOLEAN, minor BOOLEAN, server_name STRING, timestamp BIGINT"
+)
+
+
+def bronze_ingest(spark: SparkSession, source: str, table: str, state_dir: str, **options):
+    """Detect the landing format, clean names, add lineage and append new files to a bronze table.
+
+    Types are inferred once and remembered in the schema log; values that do not fit go to
+    ``_rescued_data``. Extra ``options`` pass through to :func:`driftwood.streaming.ingest.ingest`.
+    """
+    kwargs = dict(infer_types=True, rescued_column=DEFAULT_RESCUE_COLUMN)
+    kwargs.update(options)
+    return ingest(spark, source, table, state_dir=state_dir, **kwargs)
+
+
+def reload_export(
+    spark: SparkSession,
+    rows: DataFrame,
+    landing: str,
+    target: str,
+    state_dir: str,
+    files: int = 1000,
+    max_files_per_trigger: int = 50,
+):
+    """Export rows as ``files`` headed CSV files (overwriting ``landing``) and ingest them into ``target``.
+
+    The ingest reads at most ``max_files_per_trigger`` files per micro-batch and remembers what it
+    read, so a later file landing in ``landing`` (a subfolder included) is the only thing the next
+    call reads, and a wider file widens the target.
+    """
+    from driftwood.sources.files import export_csv
+
+    export_csv(rows, landing, files=files)
+    return ingest(spark, landing, target, state_dir=state_dir, format="csv", max_files_per_trigger=max_files_per_trigger)
+
+
+def event_feed_ingest(
+    spark: SparkSession,
+    lines: DataFrame,
+    landing: str,
+    table: str,
+    state_dir: str,
+    limit: int | None = 20,
+    **options,
+):
+    """Decode captured feed lines, land the first ``limit`` valid events of each capture as JSON lines,
+    and ingest the landing folder with the ten event type hints, schema evolution, rescue and an
+    ``ingested_at`` processing time. A capture that keeps no event writes nothing.
+    """
+    from driftwood.plans.feed import feed_capture_events
+    from driftwood.sources.files import append_json
+
+    append_json(feed_capture_events(lines, limit), landing)
+    kwargs = dict(
+        format="json",
+        hints=EVENT_HINTS,
+        rescued_column=DEFAULT_RESCUE_COLUMN,
+        transform=lambda df: df.withColumn("ingested_at", F.current_timestamp()),
+    )
+    kwargs.update(options)
+    return ingest(spark, landing, table, state_dir=state_dir, **kwargs)
+
+
+def stream_to_table(stream: DataFrame, table: str, checkpoint: str, timeout: float | None = None) -> None:
+    """Append a stream to a table (created if needed) until the available input is drained."""
+    query = stream.writeStream.option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).toTable(table)
+    if timeout is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout):
+        query.stop()
+        raise TimeoutError(f"stream into {table} did not drain in time")
+    if query.exception() is not None:
+        raise query.exception()
+
+
 # --- silver: per (entity, year) means, upserted batch by batch ------------------------------------
 
 SILVER_SCHEMA = T.StructType(

@@ -174,3 +174,38 @@ def test_rate_limit_and_new_session_resume(spark, ws):
     fresh = spark.newSession()
     again = ingest(fresh, land, table, state_dir=state, format="json", max_files_per_trigger=3)
     assert again.rows == 1 and read_bronze(fresh, table).count() == 7
+
+
+def test_event_feed_ingest_lands_and_ingests(spark, ws):
+    from driftwood.streaming.jobs import event_feed_ingest
+
+    root, ns = ws
+    # Made-up feed lines: two captures, one with no valid event.
+    lines = [
+        (1, 0, ":ok"),
+        (1, 1, 'data: {"id":1,"title":"A","bot":"yes","namespace":0}'),
+        (1, 2, 'data: {"id":2,"title":"B","bot":false,"extra":{"k":1}}'),
+        (1, 3, 'data: {"id":3}'),
+        (2, 0, "event: message"),
+        (2, 1, "data: {broken"),
+    ]
+    df = spark.createDataFrame(lines, "capture_id bigint, seq bigint, line string")
+    result = event_feed_ingest(spark, df, f"{root}/raw", f"{ns}.wiki", f"{root}/state", limit=2)
+    got = {r.id: r for r in read_bronze(spark, f"{ns}.wiki").collect()}
+    assert set(got) == {1, 2} and result.rows == 2
+    # Events land under the typed ten-field schema: a misfit is already NULL when landed.
+    assert got[1].bot is None and got[1].namespace == 0 and got[1]._rescued_data is None
+    assert got[2].bot is False and got[2].title == "B" and got[2].ingested_at is not None
+    assert (got[2].capture_id, got[2].seq) == ("1", "2")  # fields without a hint land as text
+
+
+def test_stream_to_table_appends_once(spark, ws, tmp_dir):
+    from driftwood.streaming.jobs import stream_to_table
+
+    root, ns = ws
+    src = f"{tmp_dir}/src"
+    spark.range(5).write.parquet(f"{src}/a")
+    stream = spark.readStream.schema("id bigint").option("recursiveFileLookup", "true").parquet(src)
+    for _ in range(2):
+        stream_to_table(stream, f"{ns}.ids", f"{tmp_dir}/cp")
+    assert sorted(r.id for r in spark.table(f"{ns}.ids").collect()) == [0, 1, 2, 3, 4]
