@@ -409,18 +409,41 @@ class _BatchWriter:
 
     # -- table ----------------------------------------------------------------------------------
 
+    def _table_location(self, spark, name: str) -> str:
+        """Where a table's files live: given, remembered in the state folder, or under its namespace.
+
+        Tables are created as external tables at this location, so losing the catalog entry never
+        loses data, and a later run re-registers the table and its published batches from here.
+        """
+        files: HadoopFiles = self.cfg["files"]
+        record = f"{self.cfg['state_dir']}/_tables/{name}.location"
+        loc = self.cfg.get("table_locations", {}).get(name)
+        if loc is None and files.exists(record):
+            loc = files.read_text(record).strip()
+        if loc is None:
+            namespace, _, table = name.rpartition(".")
+            rows = spark.sql(f"DESCRIBE NAMESPACE EXTENDED {quote_ident(namespace or spark.catalog.currentDatabase())}").collect()
+            base = next((r[1] for r in rows if str(r[0]).lower() == "location"), None)
+            if base is None:
+                raise ValueError(f"cannot place table {name}: its namespace has no location")
+            loc = f"{base.rstrip('/')}/{table}"
+        files.mkdirs(f"{self.cfg['state_dir']}/_tables")
+        files.write_text(record, loc)
+        return loc
+
     def _ensure_table(self, spark, name: str, schema: T.StructType):
         cols = [f for f in schema.fields if f.name != BATCH_COLUMN]
         if not spark.catalog.tableExists(name):
             ddl = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in cols)
-            loc = self.cfg.get("table_locations", {}).get(name)
-            location = f" LOCATION '{loc}'" if loc else ""
+            loc = self._table_location(spark, name)
+            self.cfg["files"].mkdirs(loc)
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {quote_ident(name)} ({ddl}, {quote_ident(BATCH_COLUMN)} STRING) "
-                f"USING parquet PARTITIONED BY ({quote_ident(BATCH_COLUMN)}){location}"
+                f"USING parquet PARTITIONED BY ({quote_ident(BATCH_COLUMN)}) LOCATION '{loc}'"
             )
-            if loc:
-                spark.sql(f"ALTER TABLE {quote_ident(name)} RECOVER PARTITIONS")
+            # Batches published before the catalog lost the table come back as partitions.
+            spark.sql(f"ALTER TABLE {quote_ident(name)} RECOVER PARTITIONS")
+            spark.catalog.refreshTable(name)
             return
         existing = {c.lower() for c in spark.table(name).columns}
         missing = [f for f in cols if f.name.lower() not in existing]

@@ -209,3 +209,26 @@ def test_stream_to_table_appends_once(spark, ws, tmp_dir):
     for _ in range(2):
         stream_to_table(stream, f"{ns}.ids", f"{tmp_dir}/cp")
     assert sorted(r.id for r in spark.table(f"{ns}.ids").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_table_comes_back_after_the_catalog_loses_it(spark, ws):
+    root, ns = ws
+    land, state, table = f"{root}/land", f"{root}/state", f"{ns}.events"
+    write(f"{land}/a.json", '{"id":1,"v":"x"}\n{"id":2}\n', 1_000)
+    ingest(spark, land, table, state_dir=state, format="json", hints="id BIGINT")
+    # The table is external: dropping the catalog entry keeps its files, as a fresh metastore would.
+    spark.sql(f"DROP TABLE {table}")
+    write(f"{land}/b.json", '{"id":3,"w":true}\n', 2_000)
+    ingest(spark, land, table, state_dir=state, format="json", hints="id BIGINT")
+    got = sorted((r.id, r.v) for r in read_bronze(spark, table).collect())
+    assert got == [(1, "x"), (2, None), (3, None)]
+
+
+def test_timeout_stops_and_raises(spark, ws):
+    from driftwood.streaming.ingest import IngestTimeout
+
+    root, ns = ws
+    for i in range(3):
+        write(f"{root}/land/f{i}.json", '{"id":1}\n', 1_000 + i)
+    with pytest.raises(IngestTimeout):
+        ingest(spark, f"{root}/land", f"{ns}.t", state_dir=f"{root}/state", format="json", max_files_per_trigger=1, timeout=0.01)
