@@ -3,16 +3,18 @@
 How it works
 ------------
 A Structured Streaming file source watches the landing folder and streams the *names* of newly
-landed files (``binaryFile`` with only ``path`` selected, so no content is read there). The
+landed files (``binaryFile`` with ``path`` selected, plus the leading bytes that hold a CSV header;
+rows are read later by the batch readers). The
 checkpoint of that stream remembers which files were taken, so a rerun, a restart or a new session
 reads only files it has not committed yet; ``maxFilesPerTrigger`` bounds each micro-batch and the
 ``availableNow`` trigger drains the backlog and stops.
 
 Each micro-batch (``foreachBatch``) reads its files with the batch readers:
 
-* CSV: the header of every file is read from a short prefix, files are grouped by header, and each
-  group is read with Spark's CSV reader as text under positional names, then renamed by header name.
-  Values therefore bind by *name*, never by position, whatever order or extra columns a file has.
+* CSV: the header of every file is parsed from its leading bytes, then all files of the batch are
+  read in one CSV scan as text under positional names, and each file's positions are mapped to
+  column names by its own header. Values therefore bind by *name*, never by position, whatever
+  order or extra columns a file has.
 * JSON lines: every non-blank line is one record; the keys present are discovered with
   ``json_object_keys`` and the record is parsed twice, typed and as raw text, to spot misfits.
 
@@ -227,13 +229,9 @@ class _BatchWriter:
 
     # -- CSV ------------------------------------------------------------------------------------
 
-    def _csv_frame(self, spark, paths: list[str]):
-        prefixes = (
-            spark.read.format("binaryFile")
-            .load([escape_glob(p) for p in paths])
-            .select("path", F.substring("content", 1, HEADER_PREFIX_BYTES).alias("prefix"))
-        )
-        header_rows = prefixes.mapInPandas(_header_rows, "path string, header array<string>").collect()
+    def _csv_frame(self, spark, paths: list[str], header_rows=None):
+        if header_rows is None:
+            header_rows = csv_headers(spark, paths).collect()
         groups: dict[tuple, list[str]] = {}
         for row in header_rows:
             if row["header"]:
@@ -508,13 +506,19 @@ class _BatchWriter:
             report = BatchReport(**json.loads(files.read_text(report_path)))
             self.reports.append(report)
             return
-        paths = sorted({r[0] for r in batch_df.select("path").collect()})
+        header_rows = None
+        if cfg["format"] == "csv":
+            # The stream already carries each file's leading bytes: headers come from this batch's scan.
+            header_rows = batch_df.mapInPandas(_header_rows, "path string, header array<string>").collect()
+            paths = sorted({r["path"] for r in header_rows})
+        else:
+            paths = sorted({r[0] for r in batch_df.select("path").collect()})
         part = f"{cfg['ingest_id']}-{batch_id:09d}"
         rows = quarantined = 0
         version = 0
         if paths:
             if cfg["format"] == "csv":
-                raw, resolved, _, version = self._csv_frame(spark, paths)
+                raw, resolved, _, version = self._csv_frame(spark, paths, header_rows)
             else:
                 raw, resolved, _, version = self._json_frame(spark, paths)
             if raw is not None:
@@ -645,7 +649,11 @@ def ingest(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    names = reader.load(source).select("path")
+    files_stream = reader.load(source)
+    if fmt == "csv":
+        names = files_stream.select("path", F.substring("content", 1, HEADER_PREFIX_BYTES).alias("prefix"))
+    else:
+        names = files_stream.select("path")
     writer = names.writeStream.foreachBatch(writer_fn).option("checkpointLocation", checkpoint)
     if trigger == "available_now":
         writer = writer.trigger(availableNow=True)
