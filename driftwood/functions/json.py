@@ -1,10 +1,10 @@
 """JSON expressions that run inside the JVM: strict validity, typed field reads, defaults.
 
 Spark's JSON reader is lenient: it accepts single quotes, ``NaN`` and text after the first value. The
-strict test below wraps the text in an array with a trailing sentinel element and parses it with the
-lenient options switched off; exactly two elements, the second being the sentinel, means the text held
-exactly one JSON value and nothing else. Everything stays a Catalyst expression, so it is
-whole-stage-codegen friendly and works on batch and streaming frames alike.
+strict test below places the text as the first member of a wrapper object followed by a sentinel
+member, and parses it with the lenient options switched off; reading the sentinel back means the
+text held exactly one JSON value and nothing else. Everything stays a Catalyst expression, so it
+works on batch and streaming frames alike with no Python involved.
 """
 
 from __future__ import annotations
@@ -30,12 +30,18 @@ _SENTINEL_JSON = '"\\u0000driftwood-end"'
 _SENTINEL_VALUE = "\u0000driftwood-end"
 
 
-def _wrapped(text: Column) -> Column:
-    return F.from_json(
-        F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]")),
-        T.ArrayType(T.StringType()),
-        STRICT_OPTIONS,
-    )
+_WRAPPER_SCHEMA = T.StructType([T.StructField("_s", T.StringType())])
+
+
+def _sentinel_after(text: Column) -> Column:
+    """Parse ``{"_v": <text>, "_s": <sentinel>}`` reading only ``_s``.
+
+    The parser skips ``_v`` without building it (it still checks its syntax under the strict
+    options), so the cost is one pass over the text. The sentinel is read back only when the text
+    was exactly one value: anything left over breaks the wrapper object.
+    """
+    wrapped = F.concat(F.lit('{"_v":'), text, F.lit(',"_s":' + _SENTINEL_JSON + "}"))
+    return F.from_json(wrapped, _WRAPPER_SCHEMA, STRICT_OPTIONS).getField("_s")
 
 
 def is_strict_json_value(text: Column) -> Column:
@@ -44,20 +50,12 @@ def is_strict_json_value(text: Column) -> Column:
     Duplicate object keys are allowed. Leading or trailing JSON white space is allowed; a byte-order
     mark or any second value is not.
     """
-    parsed = _wrapped(text)
-    ok = (F.size(parsed) == 2) & (parsed.getItem(1) == F.lit(_SENTINEL_VALUE))
-    return F.coalesce(ok, F.lit(False))
+    return F.coalesce(_sentinel_after(text) == F.lit(_SENTINEL_VALUE), F.lit(False))
 
 
 def is_strict_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one strict JSON object (see :func:`is_strict_json_value`)."""
-    parsed = _wrapped(text)
-    ok = (
-        (F.size(parsed) == 2)
-        & (parsed.getItem(1) == F.lit(_SENTINEL_VALUE))
-        & parsed.getItem(0).startswith("{")
-    )
-    return F.coalesce(ok, F.lit(False))
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & is_strict_json_value(text), F.lit(False))
 
 
 def parse_fields(text: Column, schema: T.StructType | str) -> Column:
