@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from driftwood.operators.sketches import top_heavy_hitters
 from driftwood.sources.tables import load
 
-# HyperLogLog++ relative standard deviation: 1% (the finest precision Spark offers).
-DISTINCT_RSD = 0.01
+# HyperLogLog++ target relative standard deviation. 2.5% makes Spark use 2**11 registers (an actual
+# error of about 2.3%), so 95% of estimates land within 5% (two standard errors) while each group's
+# sketch stays 8 times smaller than at the finest setting, which dominates the cost of this query.
+DISTINCT_RSD = 0.025
 # Below this estimate a site's distinct users are counted exactly (HLL is not exact there).
 EXACT_BELOW = 1000
 
