@@ -67,11 +67,36 @@ def parse_fields(text: Column, schema: T.StructType | str) -> Column:
     return F.from_json(text, schema, {"allowNonNumericNumbers": "false"})
 
 
+def _string_only(value: Column) -> Column:
+    """The text of a variant holding a JSON string; NULL for any other JSON type, null or absence."""
+    return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string"))
+
+
+def parse_fields_strict(text: Column, schema: T.StructType) -> Column:
+    """Like :func:`parse_fields`, but a text field holds only JSON strings.
+
+    Spark's reader would hand back the JSON text of a number, boolean or object given for a text
+    field. Here text fields are read as variants first, so their JSON type is known, and anything
+    but a string reads NULL. A repeated key still takes its last value.
+    """
+    read_schema = T.StructType(
+        [T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType) for f in schema.fields]
+    )
+    parsed = F.from_json(text, read_schema, {"allowNonNumericNumbers": "false"})
+    fields = []
+    for f in schema.fields:
+        value = parsed.getField(f.name)
+        if isinstance(f.dataType, T.StringType):
+            value = _string_only(value)
+        fields.append(value.alias(f.name))
+    return F.when(parsed.isNotNull(), F.struct(*fields))
+
+
 def json_field(text: Column, key: str, default: str | None = None) -> Column:
     """One text field of a JSON object, with ``default`` only when the key is absent.
 
-    A present key with JSON null yields NULL, not the default.
+    A present key with JSON null (or a value that is not a string) yields NULL, not the default.
     """
-    value = F.from_json(text, T.StructType([T.StructField(key, T.StringType())])).getField(key)
+    value = parse_fields_strict(text, T.StructType([T.StructField(key, T.StringType())])).getField(key)
     present = F.array_contains(F.json_object_keys(text), F.lit(key))
     return F.when(present, value).otherwise(F.lit(default))

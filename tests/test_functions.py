@@ -131,3 +131,16 @@ def test_fnv_matches_python(spark):
     for t, g in zip(texts, got):
         assert g == pytest.approx(fnv1a64_python(t) / 2**64, rel=1e-12, abs=1e-15)
     assert fnv1a64_python("") == 0xCBF29CE484222325
+
+
+def test_text_fields_hold_only_strings(spark):
+    from pyspark.sql import types as T
+
+    from driftwood.functions.json import parse_fields_strict
+
+    schema = T.StructType([T.StructField("title", T.StringType()), T.StructField("id", T.LongType())])
+    rows = ['{"title":"A","id":1}', '{"title":12,"id":"2"}', '{"title":null}', '{"title":{"x":1},"id":3}', '{"title":"a","title":5}', "{oops"]
+    df = spark.createDataFrame([(r,) for r in rows], "p string")
+    got = [tuple(r[0]) if r[0] is not None else None for r in df.select(parse_fields_strict(F.col("p"), schema)).collect()]
+    assert got[:5] == [("A", 1), (None, None), (None, None), (None, 3), (None, None)]
+    assert got[5] in (None, (None, None))
