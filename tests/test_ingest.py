@@ -232,3 +232,14 @@ def test_timeout_stops_and_raises(spark, ws):
         write(f"{root}/land/f{i}.json", '{"id":1}\n', 1_000 + i)
     with pytest.raises(IngestTimeout):
         ingest(spark, f"{root}/land", f"{ns}.t", state_dir=f"{root}/state", format="json", max_files_per_trigger=1, timeout=0.01)
+
+
+def test_ingest_file_report(spark, ws):
+    from driftwood.plans.bronze import ingest_file_report
+
+    root, ns = ws
+    write(f"{root}/land/a.csv", "id,v\n1,x\nn/a,y\n", 1_000)
+    write(f"{root}/land/b.csv", "id,v\n2,z\n", 2_000)
+    ingest(spark, f"{root}/land", f"{ns}.t", state_dir=f"{root}/state", format="csv", hints="id BIGINT", rescued_column=DEFAULT_RESCUE_COLUMN)
+    got = {r.source_filename.rsplit("/", 1)[-1]: (r.rows, r.rescued_rows) for r in ingest_file_report(read_bronze(spark, f"{ns}.t")).collect()}
+    assert got == {"a.csv": (2, 1), "b.csv": (1, 0)}
