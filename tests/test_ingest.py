@@ -243,3 +243,16 @@ def test_ingest_file_report(spark, ws):
     ingest(spark, f"{root}/land", f"{ns}.t", state_dir=f"{root}/state", format="csv", hints="id BIGINT", rescued_column=DEFAULT_RESCUE_COLUMN)
     got = {r.source_filename.rsplit("/", 1)[-1]: (r.rows, r.rescued_rows) for r in ingest_file_report(read_bronze(spark, f"{ns}.t")).collect()}
     assert got == {"a.csv": (2, 1), "b.csv": (1, 0)}
+
+
+def test_schema_drift_report(spark):
+    from driftwood.plans.bronze import schema_drift_report
+
+    headers = spark.createDataFrame(
+        [("/a.csv", ["Entity", "year", "share [%]"]), ("/b.csv", ["entity", "code", "year"])], "path string, header array<string>"
+    )
+    got = {(r.path, r.column_name, r.status) for r in schema_drift_report(headers, ["entity", "Code", "year"]).collect()}
+    assert got == {
+        ("/a.csv", "entity", "known"), ("/a.csv", "year", "known"), ("/a.csv", "share_[%]", "new"), ("/a.csv", "code", "missing"),
+        ("/b.csv", "entity", "known"), ("/b.csv", "code", "known"), ("/b.csv", "year", "known"),
+    }
