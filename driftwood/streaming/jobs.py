@@ -269,6 +269,31 @@ class MeasureSilverUpsert:
             "entity", "year", (F.col("value_sum") / F.col("rows")).alias("value"), F.col("rows")
         )
 
+    def latest_version(self) -> int | None:
+        """The newest published version (the batch id that wrote it), or None before the first."""
+        versions = self._versions()
+        return versions[-1] if versions else None
+
+    def changes(self, spark: SparkSession, before: int | None, after: int) -> DataFrame:
+        """Entity-years whose mean differs between two versions, or that only the later one has.
+
+        One shuffle join of the two versions on (entity, year); ``before=None`` compares with an
+        empty table, so every key of ``after`` is new.
+        """
+
+        def version(v: int) -> DataFrame:
+            df = spark.read.schema(SILVER_SCHEMA).parquet(f"{self.root}/v={v:09d}")
+            return df.select("entity", "year", (F.col("value_sum") / F.col("rows")).alias("value"), "rows")
+
+        new = version(after).withColumnsRenamed({"value": "new_value", "rows": "new_rows"})
+        if before is None:
+            return new.select("entity", "year", F.lit(None).cast("double").alias("old_value"), "new_value",
+                              F.lit(None).cast("bigint").alias("old_rows"), "new_rows")
+        old = version(before).withColumnsRenamed({"value": "old_value", "rows": "old_rows"})
+        joined = old.join(new, ["entity", "year"], "full_outer")
+        changed = ~F.col("old_value").eqNullSafe(F.col("new_value")) | ~F.col("old_rows").eqNullSafe(F.col("new_rows"))
+        return joined.where(changed).select("entity", "year", "old_value", "new_value", "old_rows", "new_rows")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Ingest every landing directory into its bronze table.")

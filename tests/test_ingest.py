@@ -256,3 +256,21 @@ def test_schema_drift_report(spark):
         ("/a.csv", "entity", "known"), ("/a.csv", "year", "known"), ("/a.csv", "share_[%]", "new"), ("/a.csv", "code", "missing"),
         ("/b.csv", "entity", "known"), ("/b.csv", "code", "known"), ("/b.csv", "year", "known"),
     }
+
+
+def test_silver_upsert_and_changes(spark, ws):
+    from driftwood.streaming.jobs import MeasureSilverUpsert
+
+    root, ns = ws
+    silver = MeasureSilverUpsert(spark, f"{ns}.silver", f"{root}/silver")
+    hints = "year BIGINT, emissions_total_per_capita DOUBLE"
+    run = dict(state_dir=f"{root}/state", format="csv", hints=hints, rescued_column=DEFAULT_RESCUE_COLUMN, on_batch=silver)
+    write(f"{root}/land/a.csv", "entity,year,emissions_total_per_capita\n A ,2000,1.0\nB,2000,NaN\nC,2001,4\n", 1_000)
+    ingest(spark, f"{root}/land", f"{ns}.bronze", **run)
+    first = silver.latest_version()
+    write(f"{root}/land/b.csv", "entity,year,emissions_total_per_capita\nA,2000,3.0\nD,1999,2\n , 2000,1\n", 2_000)
+    ingest(spark, f"{root}/land", f"{ns}.bronze", **run)
+    means = {(r.entity, r.year): (r.value, r.rows) for r in silver.read(spark).collect()}
+    assert means == {("A", 2000): (2.0, 2), ("C", 2001): (4.0, 1), ("D", 1999): (2.0, 1)}
+    changes = {(r.entity, r.year): (r.old_value, r.new_value) for r in silver.changes(spark, first, silver.latest_version()).collect()}
+    assert changes == {("A", 2000): (1.0, 2.0), ("D", 1999): (None, 2.0)}
