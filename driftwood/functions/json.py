@@ -79,17 +79,59 @@ def parse_fields_strict(text: Column, schema: T.StructType) -> Column:
     field. Here text fields are read as variants first, so their JSON type is known, and anything
     but a string reads NULL. A repeated key still takes its last value.
     """
-    read_schema = T.StructType(
-        [T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType) for f in schema.fields]
+    text_fields = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    fast = F.from_json(text, schema, {"allowNonNumericNumbers": "false"})
+    if not text_fields:
+        return fast
+    # Only text that a number, boolean, object or array would also produce needs its JSON type
+    # checked. The variant read is the slow path: it sits behind one condition, so it runs only for
+    # rows where some text field is ambiguous.
+    ambiguous = {n: fast.getField(n).rlike(_NON_STRING_SHAPE) for n in text_fields}
+    any_ambiguous = F.lit(False)
+    for flag in ambiguous.values():
+        any_ambiguous = any_ambiguous | F.coalesce(flag, F.lit(False))
+    typed = F.when(
+        any_ambiguous,
+        F.from_json(text, T.StructType([T.StructField(n, T.VariantType()) for n in text_fields]), {"allowNonNumericNumbers": "false"}),
     )
-    parsed = F.from_json(text, read_schema, {"allowNonNumericNumbers": "false"})
     fields = []
     for f in schema.fields:
-        value = parsed.getField(f.name)
-        if isinstance(f.dataType, T.StringType):
-            value = _string_only(value)
+        value = fast.getField(f.name)
+        if f.name in text_fields:
+            value = F.when(ambiguous[f.name], _string_only(typed.getField(f.name))).otherwise(value)
         fields.append(value.alias(f.name))
-    return F.when(parsed.isNotNull(), F.struct(*fields))
+    return F.when(fast.isNotNull(), F.struct(*fields))
+
+
+# Shapes of the text Spark gives for a non-string JSON value read into a text field.
+_NON_STRING_SHAPE = r"^(-|[0-9]|true$|false$|\{|\[)"
+
+
+def with_parsed_fields(df, text_col: str, schema: T.StructType, out_col: str):
+    """Add ``out_col``: the fields of ``schema`` read from ``text_col`` as :func:`parse_fields_strict` does.
+
+    Done in separate projections so each JSON parse runs once per row: Catalyst keeps an expensive
+    expression that later columns reference several times in its own projection instead of
+    inlining it.
+    """
+    text_fields = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    opts = {"allowNonNumericNumbers": "false"}
+    staged = df.withColumn("_fast", F.from_json(F.col(text_col), schema, opts))
+    if not text_fields:
+        return staged.withColumnRenamed("_fast", out_col)
+    flags = {n: F.coalesce(F.col("_fast").getField(n).rlike(_NON_STRING_SHAPE), F.lit(False)) for n in text_fields}
+    any_flag = F.lit(False)
+    for flag in flags.values():
+        any_flag = any_flag | flag
+    variant_schema = T.StructType([T.StructField(n, T.VariantType()) for n in text_fields])
+    staged = staged.withColumn("_typed", F.when(any_flag, F.from_json(F.col(text_col), variant_schema, opts)))
+    fields = []
+    for f in schema.fields:
+        value = F.col("_fast").getField(f.name)
+        if f.name in text_fields:
+            value = F.when(flags[f.name], _string_only(F.col("_typed").getField(f.name))).otherwise(value)
+        fields.append(value.alias(f.name))
+    return staged.withColumn(out_col, F.when(F.col("_fast").isNotNull(), F.struct(*fields))).drop("_fast", "_typed")
 
 
 def json_field(text: Column, key: str, default: str | None = None) -> Column:

@@ -63,11 +63,15 @@ def kept_documents(responses: DataFrame) -> DataFrame:
 
 
 def metadata_fields(documents: DataFrame) -> DataFrame:
-    """Chart title, unit, time span, update date and selection size of each kept document."""
-    doc = parse_fields(F.col("raw_response"), METADATA_SCHEMA)
+    """Chart title, unit, time span, update date and selection size of each kept document.
+
+    The document is parsed once, in its own projection, and the fields are read from that.
+    """
+    parsed = documents.withColumn("_doc", parse_fields(F.col("raw_response"), METADATA_SCHEMA))
+    doc = F.col("_doc")
     col = doc.getField("columns").getField("emissions_total_per_capita")
     selection = doc.getField("chart").getField("selection")
-    return documents.select(
+    return parsed.select(
         "response_id",
         doc.getField("chart").getField("title").alias("title"),
         col.getField("unit").alias("unit"),

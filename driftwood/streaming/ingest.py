@@ -373,14 +373,26 @@ class _BatchWriter:
                 entries += [F.lit(name), F.col(f"`{present[name.lower()]}`")]
         return out, entries
 
+    @staticmethod
+    def _parsed_lines(lines: DataFrame, columns, unknown) -> DataFrame:
+        """Each JSON line parsed twice, typed and as raw text, in its own projection.
+
+        Later expressions refer to these columns many times; keeping the parses in a projection of
+        their own (Catalyst does not inline an expensive expression referenced more than once)
+        means each line is parsed twice in all, not twice per column.
+        """
+        typed_schema = T.StructType([T.StructField(c.name, spark_type(c.type)) for c in columns])
+        raw_schema = T.StructType([T.StructField(n, T.StringType()) for n in [c.name for c in columns] + list(unknown)])
+        return lines.withColumn("_typed", F.from_json(F.col("_line"), typed_schema, {"allowNonNumericNumbers": "false"})).withColumn(
+            "_raw", F.from_json(F.col("_line"), raw_schema, STRICT_OPTIONS)
+        )
+
     def _typed_json(self, columns, unknown):
         rescue = self.cfg["rescued_column"]
         valid = F.col("_valid")
-        typed_schema = T.StructType([T.StructField(c.name, spark_type(c.type)) for c in columns])
-        raw_fields = [c.name for c in columns] + list(unknown)
-        raw_schema = T.StructType([T.StructField(n, T.StringType()) for n in raw_fields])
-        typed = F.from_json(F.col("_line"), typed_schema, {"allowNonNumericNumbers": "false"})
-        rawp = F.from_json(F.col("_line"), raw_schema, STRICT_OPTIONS)
+        # The two parses are added as columns first (see _parsed_lines), so each runs once per line.
+        typed = F.col("_typed")
+        rawp = F.col("_raw")
         out, entries = [], []
         for c in columns:
             raw_v = rawp.getField(c.name)
@@ -537,7 +549,8 @@ class _BatchWriter:
                         load_date(cfg["clock"]).alias(LOAD_DATE),
                     ]
                 select.append(F.col("_path"))
-                out = raw.select(*select)
+                source = raw if cfg["format"] == "csv" else self._parsed_lines(raw, columns, unknown)
+                out = source.select(*select)
                 if cfg["transform"] is not None:
                     out = cfg["transform"](out)
                 out = out.drop("_path").withColumn(BATCH_COLUMN, F.lit(part))
