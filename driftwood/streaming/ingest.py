@@ -71,9 +71,6 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
 BOOLEAN_PATTERN = r"(?i)^(true|false)$"
 
-# A quoted empty CSV field reads as EMPTY_MARKER (an unquoted empty field reads as NULL), so empty
-# strings and NULLs stay distinct; the marker is turned back into "" right after the read.
-_EMPTY_MARKER = EMPTY_MARKER
 HEADER_PREFIX_BYTES = 1 << 20
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -83,7 +80,9 @@ CSV_INGEST_OPTIONS = {
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
-    "emptyValue": _EMPTY_MARKER,
+    # A quoted empty field reads as the marker and an unquoted empty field as NULL, so empty strings
+    # and NULLs stay distinct; the marker is turned back into "" right after the read.
+    "emptyValue": EMPTY_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
@@ -268,7 +267,7 @@ class _BatchWriter:
                 lowered = [n.lower() for n in cleaned_by_header[header]]
                 if name.lower() in lowered:
                     pos = lowered.index(name.lower())
-                    cell = F.when(F.col(f"_p{pos}") == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f"_p{pos}"))
+                    cell = F.when(F.col(f"_p{pos}") == EMPTY_MARKER, F.lit("")).otherwise(F.col(f"_p{pos}"))
                     cases = (F.when(F.col("_g") == g, cell)) if cases is None else cases.when(F.col("_g") == g, cell)
             columns_out.append((cases if cases is not None else F.lit(None).cast("string")).alias(name))
         raw = tagged.select(*columns_out, "_path").persist(StorageLevel.MEMORY_AND_DISK)
