@@ -122,6 +122,7 @@ def metadata_document_capture_job(spark: SparkSession, tables_dir: str, table: s
 
 
 def metadata_fields_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of every kept metadata document (see :func:`metadata_fields`)."""
     return metadata_fields(kept_documents(_responses(spark, tables_dir)))
 
 
