@@ -274,3 +274,20 @@ def test_silver_upsert_and_changes(spark, ws):
     assert means == {("A", 2000): (2.0, 2), ("C", 2001): (4.0, 1), ("D", 1999): (2.0, 1)}
     changes = {(r.entity, r.year): (r.old_value, r.new_value) for r in silver.changes(spark, first, silver.latest_version()).collect()}
     assert changes == {("A", 2000): (1.0, 2.0), ("D", 1999): (None, 2.0)}
+
+
+def test_bronze_job_command_line(spark, tmp_dir, capsys):
+    from driftwood.streaming.jobs import main
+
+    write(f"{tmp_dir}/landing/sales/a.csv", "id,amount\n1,2.5\n", 1_000)
+    write(f"{tmp_dir}/landing/clicks/b.json", '{"id":1}\n{"id":2}\n', 1_000)
+    write(f"{tmp_dir}/landing/notes/c.txt", "free text\n", 1_000)
+    prefix = f"cli_{uuid.uuid4().hex[:6]}_"
+    code = main(["--landing", f"{tmp_dir}/landing", "--state", f"{tmp_dir}/state", "--namespace-prefix", prefix,
+                 "--location-root", f"{tmp_dir}/wh"])
+    assert code == 0
+    runs = {r["landing_dir"]: r for r in map(json.loads, capsys.readouterr().out.strip().splitlines())}
+    assert (runs["sales"]["format"], runs["sales"]["rows"]) == ("csv", 1)
+    assert (runs["clicks"]["format"], runs["clicks"]["rows"]) == ("json", 2)
+    assert runs["notes"]["format"] is None and runs["notes"]["error"] == "no supported format"
+    assert {f"{prefix}bronze", f"{prefix}silver", f"{prefix}gold"} <= {d.name for d in spark.catalog.listDatabases()}
