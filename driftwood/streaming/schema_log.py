@@ -75,13 +75,8 @@ class HadoopFiles:
         fs = self._fs(path)
         stream = fs.open(self._path(path))
         try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
+            # One call for the whole file: no per-line round trips between Python and the JVM.
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 
