@@ -179,11 +179,21 @@ def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def append_json(df: DataFrame, path: str) -> bool:
-    """Append rows as JSON lines to ``path``; an empty frame writes nothing. Returns whether it wrote."""
-    if df.isEmpty():
-        return False
-    df.write.mode("append").json(path)
-    return True
+    """Append rows as JSON lines to ``path``; an empty frame writes nothing. Returns whether it wrote.
+
+    The frame is persisted for the emptiness check and the write, so an expensive plan (a ranking
+    behind a shuffle, say) runs once rather than twice.
+    """
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if kept.isEmpty():
+            return False
+        kept.write.mode("append").json(path)
+        return True
+    finally:
+        kept.unpersist()
 
 
 def read_raw_documents(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
