@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_DELTA_KEY = "\u0000decrement"
+# Row kinds in a partition summary: a counted key, the partition's total decrement, its row count.
+KIND_KEY, KIND_DECREMENT, KIND_ROWS = 0, 1, 2
 
 
 def _summaries(keys: Sequence[str], m: int):
@@ -31,9 +32,11 @@ def _summaries(keys: Sequence[str], m: int):
 
         summary = None
         decrement = 0
+        seen = 0
         for pdf in batches:
             if pdf.empty:
                 continue
+            seen += len(pdf)
             counts = pdf.groupby(list(keys), dropna=False, sort=False).size().rename("n").reset_index()
             merged = counts if summary is None else pd.concat([summary, counts], ignore_index=True)
             merged = merged.groupby(list(keys), dropna=False, sort=False)["n"].sum().reset_index()
@@ -44,26 +47,36 @@ def _summaries(keys: Sequence[str], m: int):
                 merged = merged[merged["n"] > 0]
             summary = merged
         out = summary if summary is not None else pd.DataFrame({k: [] for k in keys} | {"n": []})
-        out = out.assign(_is_delta=False)
-        tail = pd.DataFrame({k: [None] for k in keys} | {"n": [decrement], "_is_delta": [True]})
-        yield pd.concat([out, tail], ignore_index=True)[[*keys, "n", "_is_delta"]]
+        out = out.assign(_kind=KIND_KEY)
+        tail = pd.DataFrame({k: [None, None] for k in keys} | {"n": [decrement, seen], "_kind": [KIND_DECREMENT, KIND_ROWS]})
+        yield pd.concat([out, tail], ignore_index=True)[[*keys, "n", "_kind"]]
 
     return run
 
 
-def heavy_hitters(df: DataFrame, keys: Sequence[str], counters: int) -> DataFrame:
-    """Over-estimated counts for the frequent keys: ``true <= estimated <= true + N/(counters+1)``.
+def partition_summaries(df: DataFrame, keys: Sequence[str], counters: int) -> tuple[DataFrame, int, int]:
+    """The per-partition summaries (persisted), the summed decrement and the number of input rows.
 
-    Returns (keys..., estimated). Keys that are absent may still have occurred up to the error bound.
+    One pass over the input; only the small summaries are kept and aggregated afterwards.
     """
     picked = df.select(*keys)
     out_schema = T.StructType(
-        [picked.schema[k] for k in keys] + [T.StructField("n", T.LongType()), T.StructField("_is_delta", T.BooleanType())]
+        [picked.schema[k] for k in keys] + [T.StructField("n", T.LongType()), T.StructField("_kind", T.IntegerType())]
     )
     parts = picked.mapInPandas(_summaries(list(keys), counters), out_schema).persist()
-    total_delta = parts.where(F.col("_is_delta")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    counts = parts.where(~F.col("_is_delta")).groupBy(*keys).agg(F.sum("n").alias("_n"))
-    return counts.select(*keys, (F.col("_n") + F.lit(int(total_delta))).alias("estimated"))
+    totals = parts.where(F.col("_kind") != KIND_KEY).groupBy("_kind").agg(F.sum("n").alias("n")).collect()
+    by_kind = {r["_kind"]: int(r["n"] or 0) for r in totals}
+    return parts.where(F.col("_kind") == KIND_KEY), by_kind.get(KIND_DECREMENT, 0), by_kind.get(KIND_ROWS, 0)
+
+
+def heavy_hitters(df: DataFrame, keys: Sequence[str], counters: int) -> DataFrame:
+    """Over-estimated counts for the frequent keys: ``true <= estimated <= true + N/(counters+1)``.
+
+    Returns (keys..., estimated). Keys that are absent may still have occurred up to the error bound.
+    """
+    parts, decrement, _ = partition_summaries(df, keys, counters)
+    counts = parts.groupBy(*keys).agg(F.sum("n").alias("_n"))
+    return counts.select(*keys, (F.col("_n") + F.lit(decrement)).alias("estimated"))
 
 
 def top_heavy_hitters(df: DataFrame, keys: Sequence[str], k: int, error_share: float = 0.1) -> DataFrame:
@@ -71,9 +84,10 @@ def top_heavy_hitters(df: DataFrame, keys: Sequence[str], k: int, error_share: f
 
     Every key with a true count above N/k is returned; none whose true count is below
     ``(1 - error_share) * N/k`` can reach the threshold. Ties are broken by the keys ascending.
+    The row count N comes from the same pass that builds the summaries.
     """
     counters = int(k / error_share) + 1
-    total = df.count()
-    hits = heavy_hitters(df, keys, counters)
+    parts, decrement, total = partition_summaries(df, keys, counters)
+    hits = parts.groupBy(*keys).agg((F.sum("n") + F.lit(decrement)).alias("estimated"))
     chosen = hits.where(F.col("estimated") * F.lit(k) > F.lit(total))
     return chosen.orderBy(F.col("estimated").desc(), *[F.col(c).asc() for c in keys]).limit(k).select(*keys, "estimated")
