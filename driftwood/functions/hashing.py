@@ -50,14 +50,6 @@ def fnv1a64_unit(col_name: str) -> Column:
     return parts.getField("hi") / F.lit(float(1 << 32)) + parts.getField("lo") / F.lit(float(1 << 64))
 
 
-def fnv1a64_decimal(col_name: str) -> Column:
-    """The unsigned 64-bit FNV-1a hash as ``decimal(20,0)``."""
-    parts = fnv1a64_parts(col_name)
-    return (parts.getField("hi").cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(20,0)") + parts.getField("lo")).cast(
-        "decimal(20,0)"
-    )
-
-
 def fnv1a64_python(text: str) -> int:
     """Plain-Python FNV-1a (64-bit) of the UTF-8 bytes, for checks and small driver-side use."""
     h = FNV64_OFFSET

@@ -9,8 +9,8 @@ Rules, applied to each name in order:
 Case, square brackets, ``%``, ``:``, backslash and non-ASCII letters are kept. Names that are equal
 ignoring case collide; the first keeps its name and later ones get ``_2``, ``_3``, ... until free.
 
-These run on header metadata (one short list per distinct header), never on data rows. The same rules
-are also offered as a column expression for headers held in a table.
+These run on header metadata (one short list per distinct header), never on data rows; for headers
+held in a table they run as a vectorised pandas UDF over the header arrays.
 """
 
 from __future__ import annotations
@@ -62,16 +62,6 @@ def sanitize_columns(df):
     return df.toDF(*clean_names(df.columns))
 
 
-def clean_name_expr(name: Column, position: Column) -> Column:
-    """Rules 1-3 as a Catalyst expression, for headers stored as rows (no de-duplication)."""
-    replaced = F.regexp_replace(name, UNSAFE_CHARS, "_")
-    collapsed = F.regexp_replace(replaced, "_{2,}", "_")
-    stripped = F.regexp_replace(collapsed, "^_+|_+$", "")
-    return F.when(F.coalesce(stripped, F.lit("")) == "", F.concat(F.lit("unnamed_col_"), position.cast("string"))).otherwise(
-        stripped
-    )
-
-
 def _clean_header_arrays(headers):
     import pandas as pd
 
