@@ -291,3 +291,27 @@ def test_bronze_job_command_line(spark, tmp_dir, capsys):
     assert (runs["clicks"]["format"], runs["clicks"]["rows"]) == ("json", 2)
     assert runs["notes"]["format"] is None and runs["notes"]["error"] == "no supported format"
     assert {f"{prefix}bronze", f"{prefix}silver", f"{prefix}gold"} <= {d.name for d in spark.catalog.listDatabases()}
+
+
+def test_processing_time_trigger_runs_until_timeout(spark, ws):
+    root, ns = ws
+    write(f"{root}/land/a.json", '{"id":1}\n{"id":2}\n', 1_000)
+    result = ingest(
+        spark, f"{root}/land", f"{ns}.t", state_dir=f"{root}/state", format="json",
+        trigger="processing_time", processing_interval="1 second", timeout=8,
+    )
+    assert result.rows == 2 and read_bronze(spark, f"{ns}.t").count() == 2
+
+
+def test_csv_without_evolution_rescues_unknown_columns(spark, ws):
+    root, ns = ws
+    write(f"{root}/land/a.csv", "id,name\n1,x\n", 1_000)
+    run = dict(state_dir=f"{root}/state", format="csv", evolution="none", rescued_column=DEFAULT_RESCUE_COLUMN, lineage=False)
+    ingest(spark, f"{root}/land", f"{ns}.t", **run)
+    write(f"{root}/land/b.csv", "id,name,extra\n2,y,z\n", 2_000)
+    ingest(spark, f"{root}/land", f"{ns}.t", **run)
+    table = read_bronze(spark, f"{ns}.t")
+    assert "extra" not in table.columns
+    got = {x.id: (x.name, x[DEFAULT_RESCUE_COLUMN]) for x in table.collect()}
+    assert got["1"] == ("x", None)
+    assert got["2"][0] == "y" and json.loads(got["2"][1]) == {"extra": "z"}
