@@ -38,9 +38,14 @@ def _strict(text: str):
     return None if text[end:].strip(" \t\r\n") else (value,)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 @pytest.fixture(scope="module")
-def lines(spark, sf001):
-    return spark.read.parquet(os.path.join(sf001, "feed_lines.parquet"))
+def lines(spark, tables_dir):
+    return spark.read.parquet(os.path.join(tables_dir, "feed_lines.parquet"))
 
 
 @pytest.fixture(scope="module")
@@ -138,8 +143,8 @@ def test_feed_event_dedup(lines, py_lines):
 
 
 @pytest.fixture(scope="module")
-def raw(spark, sf001):
-    return spark.read.parquet(os.path.join(sf001, "raw_responses.parquet"))
+def raw(spark, tables_dir):
+    return spark.read.parquet(os.path.join(tables_dir, "raw_responses.parquet"))
 
 
 def _kept_docs(raw):
