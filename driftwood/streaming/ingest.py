@@ -72,6 +72,9 @@ DECIMAL_PATTERN = r"^([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN)
 BOOLEAN_PATTERN = r"(?i)^(true|false)$"
 
 HEADER_PREFIX_BYTES = 1 << 20
+# Estimated cost of opening one file when packing a batch's files into read tasks (Spark's default
+# is 4 MB, which puts dozens of small landed files into one task).
+OPEN_COST_BYTES = 256 * 1024
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -511,6 +514,9 @@ class _BatchWriter:
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         cfg = self.cfg
         spark = batch_df.sparkSession
+        # Landed files are often small; charging each a smaller open cost lets one batch's files be
+        # read by many tasks instead of a few. This is the stream's own session, not the caller's.
+        spark.conf.set("spark.sql.files.openCostInBytes", str(OPEN_COST_BYTES))
         files: HadoopFiles = cfg["files"]
         report_path = f"{cfg['state_dir']}/_batches/{batch_id:09d}.json"
         if files.exists(report_path):

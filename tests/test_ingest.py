@@ -315,3 +315,11 @@ def test_csv_without_evolution_rescues_unknown_columns(spark, ws):
     got = {x.id: (x.name, x[DEFAULT_RESCUE_COLUMN]) for x in table.collect()}
     assert got["1"] == ("x", None)
     assert got["2"][0] == "y" and json.loads(got["2"][1]) == {"extra": "z"}
+
+
+def test_ingest_leaves_the_callers_settings_alone(spark, ws):
+    root, ns = ws
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    write(f"{root}/land/a.csv", "id\n1\n", 1_000)
+    ingest(spark, f"{root}/land", f"{ns}.t", state_dir=f"{root}/state", format="csv")
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
