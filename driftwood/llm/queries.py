@@ -10,7 +10,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwood.llm import byte_bpe, line_dedup, quality_rules, simhash, source_mix, token_counts
+from driftwood.llm import (
+    byte_bpe,
+    line_dedup,
+    pivot_index,
+    quality_rules,
+    sharding,
+    simhash,
+    source_mix,
+    token_counts,
+    url_filter,
+)
+
+ALLOWED_URLS = ("org/", "com/fr/")
+BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
+SHARD_BYTES = 16 * 1024 * 1024
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,3 +64,18 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_source_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix at target weights takes of every document."""
     return source_mix.mixed_sizes(table(spark, tables_dir, "documents"))
+
+
+def filtered_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page's URL is accepted, by host and path rules or else by the character models."""
+    return url_filter.filter_urls(table(spark, tables_dir, "pages"), ALLOWED_URLS, BLOCKED_URLS)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The links of every embedding at a cosine of 0.95 or more, and the group they join it to."""
+    return pivot_index.near_vectors(table(spark, tables_dir, "embeddings"), least_cosine=0.95)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document; no shard has more than 16 MiB of text unless one document has."""
+    return sharding.assign_shards(table(spark, tables_dir, "documents"), limit=SHARD_BYTES)

@@ -159,3 +159,10 @@ def near_duplicates(
     return rows.join(classes, "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """The document of the smallest id of each group, with all its columns unchanged; rows without id stay."""
+    groups = near_duplicates(docs, shingle_words, radius)
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
+    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
