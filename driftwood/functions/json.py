@@ -30,18 +30,15 @@ _SENTINEL_JSON = '"\\u0000driftwood-end"'
 _SENTINEL_VALUE = "\u0000driftwood-end"
 
 
-_WRAPPER_SCHEMA = T.StructType([T.StructField("_s", T.StringType())])
+def _one_value(text: Column) -> Column:
+    """Parse ``[<text>, <sentinel>]``: it has two elements, the second the sentinel, only for one value.
 
-
-def _sentinel_after(text: Column) -> Column:
-    """Parse ``{"_v": <text>, "_s": <sentinel>}`` reading only ``_s``.
-
-    The parser skips ``_v`` without building it (it still checks its syntax under the strict
-    options), so the cost is one pass over the text. The sentinel is read back only when the text
-    was exactly one value: anything left over breaks the wrapper object.
+    A text that closes the array early, or brings members or elements of its own, gives another array
+    or no JSON at all.
     """
-    wrapped = F.concat(F.lit('{"_v":'), text, F.lit(',"_s":' + _SENTINEL_JSON + "}"))
-    return F.from_json(wrapped, _WRAPPER_SCHEMA, STRICT_OPTIONS).getField("_s")
+    wrapped = F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]"))
+    found = F.from_json(wrapped, T.ArrayType(T.StringType()), STRICT_OPTIONS)
+    return (F.size(found) == 2) & (F.get(found, F.lit(1)) == F.lit(_SENTINEL_VALUE))
 
 
 def is_strict_json_value(text: Column) -> Column:
@@ -50,7 +47,7 @@ def is_strict_json_value(text: Column) -> Column:
     Duplicate object keys are allowed. Leading or trailing JSON white space is allowed; a byte-order
     mark or any second value is not.
     """
-    return F.coalesce(_sentinel_after(text) == F.lit(_SENTINEL_VALUE), F.lit(False))
+    return F.coalesce(_one_value(text), F.lit(False))
 
 
 def is_strict_json_object(text: Column) -> Column:

@@ -28,8 +28,7 @@ def distinct_events(events: DataFrame, *cols: str) -> DataFrame:
 
     Only ``meta.id`` and ``cols`` are read from the scan.
     """
-    picked = events.select(F.col("meta.id").alias("meta_id"), *cols)
-    return picked.groupBy("meta_id").agg(*[F.first(c, ignorenulls=False).alias(c) for c in cols])
+    return events.select(F.col("meta.id").alias("meta_id"), *cols).distinct()
 
 
 def event_time(seconds_col: str = "timestamp"):
@@ -191,10 +190,10 @@ GROUP BY server_name, title ORDER BY events DESC, server_name ASC, title ASC LIM
 def edits_by_language(events: DataFrame, sites: DataFrame) -> DataFrame:
     """Distinct events per (site language, family), joined to the fixed site list.
 
-    The site list is a fixed-size dimension, so it is broadcast.
+    Spark broadcasts the site list while it is small enough.
     """
     ev = distinct_events(events, "server_name", "bot")
-    joined = ev.join(F.broadcast(sites.select("server_name", "lang", "family")), "server_name")
+    joined = ev.join(sites.select("server_name", "lang", "family"), "server_name")
     return joined.groupBy("lang", "family").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("bot"), 1)).alias("bot_events"),

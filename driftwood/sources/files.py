@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.functions.lineage import decode_file_uri
 from driftwood.operators.relational import fan_out
 
 SUPPORTED_FORMATS = ("csv", "json")
@@ -199,14 +198,16 @@ def append_json(df: DataFrame, path: str) -> bool:
 def read_raw_documents(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Each file under ``path`` as one row: its path and its whole text, byte for byte (UTF-8).
 
-    File contents come from the ``binaryFile`` scan, which skips zero-length files; those are
-    joined back from the metadata listing as empty strings, so every file yields a row.
+    Paths are as the scan gives them, without a leading ``file:``. The ``binaryFile`` scan skips
+    zero-length files; those are added from the metadata listing as empty strings.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    contents = reader.load(path).select(
-        decode_file_uri(F.col("path")).alias("path"), F.decode(F.col("content"), "UTF-8").alias("raw_response")
-    )
-    listing = list_files(spark, path, glob).select("path")
-    return listing.join(contents, "path", "left").select("path", F.coalesce("raw_response", F.lit("")).alias("raw_response"))
+    plain = F.regexp_replace("path", r"^file:(//)?", "")
+    contents = reader.load(path).where("length > 0").select(plain.alias("path"), F.decode("content", "UTF-8").alias("raw_response"))
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getUri()
+    store = "" if uri.getScheme() == "file" else f"{uri.getScheme()}://{uri.getAuthority() or ''}"
+    empty = list_files(spark, path, glob).where("length = 0")
+    return contents.union(empty.select(F.concat(F.lit(store), "path"), F.lit("")))

@@ -11,35 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def load(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one source table (``<tables_dir>/<name>.parquet``).
-
-    A Parquet file is split by row groups, so a modest table can arrive as a single partition and pin
-    all its (often CPU-heavy) work to one core. With ``spread`` such a scan is redistributed
-    round-robin into about one partition per ``SPREAD_BYTES`` of stored data, never more than the
-    default parallelism; filters and column pruning still reach the scan below that exchange. Tiny
-    tables stay in one partition, and a large table already has enough partitions and is left as it
-    is, so on a cluster this is a no-op for the big inputs.
-    """
-    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
-    if spread:
-        target = min(spark.sparkContext.defaultParallelism, max(1, stored_bytes(spark, path) // SPREAD_BYTES))
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(int(target))
-    return df
-
-
-# Stored bytes per partition when a small single-partition table is spread over the cores.
-SPREAD_BYTES = 256 * 1024
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path`` (metadata only)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
+def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one source table (``<tables_dir>/<name>.parquet``)."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -59,7 +33,7 @@ def quote_ident(name: str) -> str:
 
 def ensure_schema(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a namespace if it is missing; a second call is a no-op."""
-    loc = f" LOCATION '{location}'" if location else ""
+    loc = " LOCATION '{}'".format(location.replace("\\", "\\\\").replace("'", "\\'")) if location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_ident(name)}{loc}")
 
 

@@ -42,6 +42,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column as SparkColumn
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +72,12 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
 BOOLEAN_PATTERN = r"(?i)^(true|false)$"
 
-HEADER_PREFIX_BYTES = 1 << 20
+# Headers are read from at least this many leading characters, up to the end of a line.
+HEADER_PREFIX_CHARS = 1 << 20
+# Where the rescue column keeps the cells of a CSV record that go beyond its file's header.
+EXTRA_KEY = "_extra_cells"
+# Types whose values can be cast from their JSON text.
+PLAIN_TYPES = ("bigint", "int", "double", "boolean")
 # Estimated cost of opening one file when packing a batch's files into read tasks (Spark's default
 # is 4 MB, which puts dozens of small landed files into one task).
 OPEN_COST_BYTES = 256 * 1024
@@ -151,6 +157,26 @@ def parse_hints(spark: SparkSession, hints: str | T.StructType | None) -> dict[s
     return {f.name.lower(): (f.name, f.dataType.simpleString()) for f in schema.fields}
 
 
+def _leading_lines(content: SparkColumn) -> SparkColumn:
+    """The beginning of a file: a long prefix, extended to the end of its last line."""
+    text = content.cast("string")
+    end = F.locate("\n", text, HEADER_PREFIX_CHARS)
+    return F.when(end > 0, F.substring(text, F.lit(1), end)).otherwise(text).cast("binary")
+
+
+def _extra_cells(width: int) -> SparkColumn:
+    """What a CSV record holds beyond the ``_cells`` of its file's header; NULL if nothing.
+
+    Cells that other files of the batch have a column for were read by position. A record wider than all
+    of them is kept whole.
+    """
+    unquoted = F.regexp_replace(F.regexp_replace("_record", r'"[^"]*"', "x"), r"[,\s]+$", "")
+    wider = F.when(F.size(F.split(unquoted, ",")) > F.greatest(F.col("_cells"), F.lit(width)), F.col("_record"))
+    others = F.slice(F.array(*[F.col(f"_p{i}") for i in range(width)]), F.col("_cells") + 1, F.lit(width))
+    others = F.filter(others, lambda cell: cell.isNotNull() & (cell != EMPTY_MARKER))
+    return F.coalesce(wider, F.when(F.size(others) > 0, F.array_join(others, ",")))
+
+
 def _header_rows(batch) -> list:
     """mapInPandas body: the first CSV record of each file prefix, BOM removed."""
     import pandas as pd
@@ -250,18 +276,20 @@ class _BatchWriter:
         # One scan over every file of the batch under positional names, wide enough for the widest
         # header; each file's header group then decides which position feeds which column.
         width = max(len(h) for h in groups)
-        schema = T.StructType([T.StructField(f"_p{i}", T.StringType()) for i in range(width)])
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in [f"_p{i}" for i in range(width)] + ["_record"]])
         all_paths = [p for group_paths in groups.values() for p in group_paths]
         positional = (
             spark.read.options(**CSV_INGEST_OPTIONS)
+            .option("columnNameOfCorruptRecord", "_record")
             .schema(schema)
             .csv([escape_glob(p) for p in all_paths])
             .withColumn("_path", F.col("_metadata.file_path"))
             .withColumn("_plain", decode_file_uri(F.col("_path")))
         )
         group_of = [(_plain(p) if p.startswith("file:") else p, g) for g, (_, ps) in enumerate(groups.items()) for p in ps]
-        # One row per file of this batch; Spark broadcasts it when its size allows, else shuffles.
-        files_df = spark.createDataFrame(group_of, "_plain string, _g int")
+        # One row per file of this batch. Spark knows the size of an Arrow table, so it broadcasts this side
+        # and leaves the files' text where it is.
+        files_df = spark.createDataFrame(pa.table({"_plain": [p for p, _ in group_of], "_g": [g for _, g in group_of], "_cells": pa.array([len(list(groups)[g]) for _, g in group_of], pa.int32())}))
         tagged = positional.join(files_df, "_plain")
         columns_out = []
         for name in seen:
@@ -273,7 +301,7 @@ class _BatchWriter:
                     cell = F.when(F.col(f"_p{pos}") == EMPTY_MARKER, F.lit("")).otherwise(F.col(f"_p{pos}"))
                     cases = (F.when(F.col("_g") == g, cell)) if cases is None else cases.when(F.col("_g") == g, cell)
             columns_out.append((cases if cases is not None else F.lit(None).cast("string")).alias(name))
-        raw = tagged.select(*columns_out, "_path").persist(StorageLevel.MEMORY_AND_DISK)
+        raw = tagged.select(*columns_out, "_path", _extra_cells(width).alias("_extra")).persist(StorageLevel.MEMORY_AND_DISK)
 
         def infer(names: list[str]) -> dict[str, str]:
             present = {c.lower(): c for c in raw.columns}
@@ -358,7 +386,7 @@ class _BatchWriter:
 
     def _typed_csv(self, raw: DataFrame, columns, mapping, unknown):
         rescue = self.cfg["rescued_column"]
-        present = {c.lower(): c for c in raw.columns if c != "_path"}
+        present = {c.lower(): c for c in raw.columns if c not in ("_path", "_extra")}
         out, entries = [], []
         for col in columns:
             src = next((present[r.lower()] for r in [col.name, *col.raw_names] if r.lower() in present), None)
@@ -373,6 +401,11 @@ class _BatchWriter:
         for name in unknown:
             if rescue and name.lower() in present:
                 entries += [F.lit(name), F.col(f"`{present[name.lower()]}`")]
+        if rescue:
+            entries += [F.lit(EXTRA_KEY), F.col("_extra")]
+        else:
+            extra = F.raise_error(F.lit("a record has more cells than its file's header"))
+            out[0] = F.when(F.col("_extra").isNotNull(), extra.cast(columns[0].type)).otherwise(out[0]).alias(columns[0].name)
         return out, entries
 
     @staticmethod
@@ -389,7 +422,7 @@ class _BatchWriter:
             "_raw", F.from_json(F.col("_line"), raw_schema, STRICT_OPTIONS)
         )
 
-    def _typed_json(self, columns, unknown):
+    def _typed_json(self, columns, mapping, unknown):
         rescue = self.cfg["rescued_column"]
         valid = F.col("_valid")
         # The two parses are added as columns first (see _parsed_lines), so each runs once per line.
@@ -400,6 +433,13 @@ class _BatchWriter:
             raw_v = rawp.getField(c.name)
             value = raw_v if c.type == "string" else typed.getField(c.name)
             misfit = raw_v.isNotNull() & value.isNull()
+            for key in sorted(k for k, name in mapping.items() if name == c.name and k != name):
+                # Parsed by itself: a struct with both spellings would be ambiguous.
+                other = F.get_json_object("_line", f"$['{key}']")
+                fitting = other if c.type == "string" else other.try_cast(c.type) if c.type in PLAIN_TYPES else F.lit(None).cast(c.type)
+                fills = raw_v.isNull() & value.isNull() & fitting.isNotNull() & F.lit(self.cfg["evolution"] != "none")
+                entries += [F.lit(key), F.when(valid & ~fills, other)] if rescue else []
+                value = F.when(fills, fitting).otherwise(value)
             if c.type != "string":
                 if rescue:
                     entries += [F.lit(c.name), F.when(valid & misfit, raw_v)]
@@ -543,7 +583,7 @@ class _BatchWriter:
                 if cfg["format"] == "csv":
                     data_cols, entries = self._typed_csv(raw, columns, mapping, unknown)
                 else:
-                    data_cols, entries = self._typed_json(columns, unknown)
+                    data_cols, entries = self._typed_json(columns, mapping, unknown)
                 select = list(data_cols)
                 if cfg["rescued_column"]:
                     select.append(self._rescue_expr(entries).alias(cfg["rescued_column"]))
@@ -669,7 +709,7 @@ def ingest(
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     files_stream = reader.load(source)
     if fmt == "csv":
-        names = files_stream.select("path", F.substring("content", 1, HEADER_PREFIX_BYTES).alias("prefix"))
+        names = files_stream.select("path", _leading_lines(F.col("content")).alias("prefix"))
     else:
         names = files_stream.select("path")
     writer = names.writeStream.foreachBatch(writer_fn).option("checkpointLocation", checkpoint)
@@ -708,6 +748,6 @@ def csv_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     prefixes = (
         spark.read.format("binaryFile")
         .load([escape_glob(p) for p in paths])
-        .select("path", F.substring("content", 1, HEADER_PREFIX_BYTES).alias("prefix"))
+        .select("path", _leading_lines(F.col("content")).alias("prefix"))
     )
     return prefixes.mapInPandas(_header_rows, "path string, header array<string>")

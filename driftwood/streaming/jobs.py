@@ -15,6 +15,7 @@ Run it from the command line::
 from __future__ import annotations
 
 import argparse
+import hashlib
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
@@ -73,7 +74,12 @@ def landing_directories(spark: SparkSession, landing_root: str) -> list[str]:
 
 
 def table_name_for(directory: str) -> str:
-    return clean_name(directory, 0).replace("[", "_").replace("]", "_").replace("%", "_").lower()
+    """The table of a landing directory: its name, or a cleaned name with a digest of the original.
+
+    The digest keeps directories apart that differ only in characters that a table name can't have.
+    """
+    name = clean_name(directory, 0).replace("[", "_").replace("]", "_").replace("%", "_").lower()
+    return name if name == directory else f"{name}_{hashlib.sha256(directory.encode()).hexdigest()[:8]}"
 
 
 def run_bronze_job(

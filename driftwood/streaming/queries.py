@@ -26,13 +26,15 @@ DEFAULT_EVENTS_PER_CAPTURE = 20
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A source table as a stream of rows: the table folder is watched for ``<name>.parquet`` files.
+    """A source table as a stream of rows; files that land later arrive as new micro-batches.
 
-    The file source watches a directory, so the table's folder is the source and a name filter
-    picks the table's files; new files landing under that name arrive as new micro-batches.
+    A table of many files is a folder ``<name>.parquet``, which is watched itself. The file source can't
+    watch a single file, so for a table of one file its folder is watched for that name.
     """
-    folder = tables_dir.rstrip("/")
-    glob = f"{name}.parquet"
+    folder, glob = tables_dir.rstrip("/"), f"{name}.parquet"
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{glob}")
+    if table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isDirectory(table):
+        folder, glob = f"{folder}/{glob}", "*"
     schema = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
     if max_files_per_trigger:

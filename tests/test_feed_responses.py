@@ -191,3 +191,14 @@ def test_response_outcomes(raw):
         counts[(path, outcome)] += 1
     got = {(r.document, r.outcome): r.requests for r in responses.response_outcomes(raw).collect()}
     assert got == dict(counts)
+
+
+def test_raw_documents_keep_names_and_empty_files(spark, tmp_dir):
+    from driftwood.sources.files import read_raw_documents
+
+    texts = {"a%20b.json": '{"x": 1}\n', "c d.json": "é", "empty.json": ""}
+    for name, text in texts.items():
+        with open(f"{tmp_dir}/{name}", "w") as file:
+            file.write(text)
+    got = {r.path: r.raw_response for r in read_raw_documents(spark, tmp_dir).collect()}
+    assert got == {f"{tmp_dir}/{name}": text for name, text in texts.items()}

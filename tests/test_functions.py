@@ -144,3 +144,10 @@ def test_text_fields_hold_only_strings(spark):
     got = [tuple(r[0]) if r[0] is not None else None for r in df.select(parse_fields_strict(F.col("p"), schema)).collect()]
     assert got[:5] == [("A", 1), (None, None), (None, None), (None, 3), (None, None)]
     assert got[5] in (None, (None, None))
+
+
+def test_text_that_brings_members_or_elements_of_its_own_is_not_json(spark):
+    texts = ['{"a":1},"x":{"b":2}', '1,"x":2', "1,2", "1],[2", "[1]", '{"a":1}', "null", "", " 7 ", '"s"']
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").orderBy("i")
+    got = [r[0] for r in rows.select(is_strict_json_value(F.col("t"))).collect()]
+    assert got == [False, False, False, False, True, True, True, False, True, True]

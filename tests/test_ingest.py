@@ -323,3 +323,31 @@ def test_ingest_leaves_the_callers_settings_alone(spark, ws):
     write(f"{root}/land/a.csv", "id\n1\n", 1_000)
     ingest(spark, f"{root}/land", f"{ns}.t", state_dir=f"{root}/state", format="csv")
     assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+
+
+def _bronze(spark, tmp_dir, name, fmt, content, **options):
+    os.makedirs(f"{tmp_dir}/in", exist_ok=True)
+    with open(f"{tmp_dir}/in/{name}", "w") as file:
+        file.write(content)
+    table = f"t_{uuid.uuid4().hex[:8]}"
+    ingest(spark, f"{tmp_dir}/in", table, state_dir=f"{tmp_dir}/state", format=fmt, rescued_column="_rescued_data", **options)
+    return read_bronze(spark, table)
+
+
+def test_cells_beyond_the_header_are_rescued(spark, tmp_dir):
+    rows = _bronze(spark, tmp_dir, "a.csv", "csv", 'a,b\n1,2\n3,4,LOST\n"5,5",6,\n').orderBy("a").collect()
+    assert [(r.a, r.b) for r in rows] == [("1", "2"), ("3", "4"), ("5,5", "6")]
+    assert [bool(r._rescued_data) and "LOST" in r._rescued_data for r in rows] == [False, True, False]
+
+
+def test_long_header_keeps_all_columns(spark, tmp_dir):
+    names = [f"c{i}_" + "x" * 1200 for i in range(1000)]
+    table = _bronze(spark, tmp_dir, "wide.csv", "csv", ",".join(names) + "\n" + ",".join(map(str, range(1000))) + "\n")
+    assert len([c for c in table.columns if c.startswith("c")]) == 1000
+
+
+def test_json_keys_that_differ_in_case(spark, tmp_dir):
+    lines = '{"id":1,"title":"lower"}\n{"id":2,"Title":"UPPER"}\n{"id":3,"title":"a","Title":"b"}\n'
+    rows = {r.id: r for r in _bronze(spark, tmp_dir, "a.json", "json", lines, hints="id BIGINT, title STRING").collect()}
+    assert rows[1].title == "lower" and rows[2].title == "UPPER" and rows[3].title == "a"
+    assert '"b"' in rows[3]._rescued_data and rows[2]._rescued_data is None

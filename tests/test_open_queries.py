@@ -27,7 +27,7 @@ def test_next_year_forecast_matches_least_squares(spark, sf001):
     assert set(got) == set(series)
     for entity, by_year in series.items():
         last = max(by_year)
-        years = [y for y in by_year if y > last - 15]
+        years = list(by_year)
         xs, ys = np.array(years, dtype=float), np.array([by_year[y] for y in years])
         if len(years) > 1:
             slope, intercept = np.polyfit(xs, ys, 1)

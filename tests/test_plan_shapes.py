@@ -11,7 +11,7 @@ def plan_text(df) -> str:
 
 
 def test_measure_filters_reach_the_scan(spark, sf001):
-    plan = plan_text(measures.entity_average(load(spark, sf001, "yearly_measures", spread=False)))
+    plan = plan_text(measures.entity_average(load(spark, sf001, "yearly_measures")))
     assert "PushedFilters: [IsNotNull(year), GreaterThanOrEqual(year,2010), IsNotNull(emissions_total_per_capita)]" in plan
     assert "ReadSchema: struct<entity:string,year:bigint,emissions_total_per_capita:double>" in plan
 
@@ -22,7 +22,7 @@ def test_top_k_avoids_a_full_sort(spark, sf001):
 
 
 def test_event_scans_read_only_needed_columns(spark, sf001):
-    plan = plan_text(events.bot_share_by_server(load(spark, sf001, "change_events", spread=False)))
+    plan = plan_text(events.bot_share_by_server(load(spark, sf001, "change_events")))
     assert "ReadSchema: struct<bot:boolean,server_name:string,meta:struct<id:string>>" in plan
 
 

@@ -91,3 +91,11 @@ def test_event_activity_stream_over_many_files(spark, split_dir, tmp_dir):
     got = sq.streaming_event_activity(spark, split_dir, root=f"{tmp_dir}/act", max_files=1)
     whole = spark.read.parquet(*[os.path.join(split_dir, f"d{i}", "change_events.parquet") for i in range(4)])
     assert rows(got, "server_name", "bot", "count") == rows(ev.event_activity(whole), "server_name", "bot", "count")
+
+
+def test_streams_read_tables_of_many_files(spark, sf0001, tmp_dir):
+    events = spark.read.parquet(f"{sf0001}/change_events.parquet")
+    events.repartition(4).write.parquet(f"{tmp_dir}/change_events.parquet")
+    query = sq.stream_table(spark, tmp_dir, "change_events").writeStream.format("memory").queryName("many_files")
+    query.trigger(availableNow=True).start().awaitTermination()
+    assert spark.table("many_files").count() == events.count()
