@@ -17,6 +17,8 @@ TABLES = (
     "feed_lines",
     "landing_files",
     "raw_responses",
+    "feed_receipts",
+    "ingest_log",
 )
 
 
