@@ -64,6 +64,8 @@ from driftwood.sources.tables import quote_ident
 from driftwood.streaming.schema_log import Column, HadoopFiles, SchemaLog
 
 DEFAULT_RESCUE_COLUMN = "_rescued_data"
+# Bounds what one batch holds in memory; a larger backlog takes more batches.
+MAX_FILES_PER_BATCH = 1000
 CORRUPT_KEY = "_corrupt_record"
 BATCH_COLUMN = "_ingest_batch"
 
@@ -634,7 +636,7 @@ def ingest(
     hints: str | T.StructType | None = None,
     evolution: str = "add_new_columns",
     rescued_column: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_BATCH,
     trigger: str = "available_now",
     processing_interval: str = "1 second",
     timeout: float | None = None,
@@ -651,8 +653,8 @@ def ingest(
     ``format`` is ``"csv"`` or ``"json"``, or detected from the first supported file name in path
     order. Only files of that format are read (``glob`` overrides the file-name filter). With
     ``trigger="available_now"`` the backlog is drained in batches of at most
-    ``max_files_per_trigger`` files and the call returns; with ``"processing_time"`` the stream keeps
-    polling until ``timeout`` seconds pass. An ``available_now`` run that exceeds ``timeout`` is
+    ``max_files_per_trigger`` files (1,000 unless given) and the call returns; with
+    ``"processing_time"`` the stream keeps polling until ``timeout`` seconds pass. An ``available_now`` run that exceeds ``timeout`` is
     stopped and raises :class:`IngestTimeout`. ``transform`` maps each batch frame on its way to the
     table. ``on_batch(rows, batch_id)`` runs after a batch is published, with that batch's rows as
     stored, to feed downstream tables; it must itself be idempotent per batch id.
@@ -704,9 +706,8 @@ def ingest(
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob or f"*.{fmt}")
         .option("maxFileAge", "36500d")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     files_stream = reader.load(source)
     if fmt == "csv":
         names = files_stream.select("path", _leading_lines(F.col("content")).alias("prefix"))

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from driftwood.functions.names import clean_name
 from driftwood.sources.files import FormatDetectionError, detect_format
 from driftwood.sources.tables import ensure_schema, quote_ident
-from driftwood.streaming.ingest import DEFAULT_RESCUE_COLUMN, ingest
+from driftwood.streaming.ingest import DEFAULT_RESCUE_COLUMN, MAX_FILES_PER_BATCH, ingest
 from driftwood.streaming.schema_log import HadoopFiles
 
 LAYERS = ("bronze", "silver", "gold")
@@ -91,7 +91,7 @@ def run_bronze_job(
     location_root: str | None = None,
     directories: Sequence[str] | None = None,
     transform: Callable[[DataFrame], DataFrame] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_BATCH,
     infer_types: bool = True,
     raise_on_failure: bool = True,
 ) -> list[DirectoryRun]:
@@ -307,7 +307,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("--state", required=True, help="root for checkpoints and schema logs")
     parser.add_argument("--namespace-prefix", default="")
     parser.add_argument("--location-root", default=None, help="where namespaces store their tables")
-    parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    parser.add_argument("--max-files-per-trigger", type=int, default=MAX_FILES_PER_BATCH)
     args = parser.parse_args(argv)
     from driftwood.session import build_session
 
