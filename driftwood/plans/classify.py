@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions.hashing import fnv1a64_unit
 from driftwood.plans.events import distinct_events
+from driftwood.session import scratch_root
 from driftwood.sources.tables import load
 
 HOLDOUT_SHARE = 0.2
@@ -35,6 +36,8 @@ NUMERIC_FEATURES = [
     "f_new_page",
 ]
 CATEGORICAL = ["type", "server_name"]
+# Tasks that share the events of one stock summary.
+SALTS = 16
 
 # A user name that is an IPv4 or IPv6 address (anonymous edits).
 IP_PATTERN = r"^(\d{1,3}(\.\d{1,3}){3}|[0-9A-Fa-f:]+:[0-9A-Fa-f:]*)$"
@@ -43,8 +46,10 @@ IP_PATTERN = r"^(\d{1,3}(\.\d{1,3}){3}|[0-9A-Fa-f:]+:[0-9A-Fa-f:]*)$"
 def event_features(events: DataFrame) -> DataFrame:
     """One row per distinct event with the label, the split flag and the model features."""
     ev = distinct_events(events, "user", "comment", "minor", "type", "namespace", "length", "server_name", "bot")
-    freq = ev.groupBy("comment").agg(F.count(F.lit(1)).alias("_freq"))
-    ev = ev.join(freq, "comment", "left")
+    freq = ev.where("comment IS NOT NULL").groupBy("comment").agg(F.count(F.lit(1)).alias("_freq"))
+    # Only summaries used more than once need the join; each is there once per salt.
+    stock = freq.where("_freq > 1").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    ev = ev.withColumn("_salt", F.pmod(F.xxhash64("meta_id"), F.lit(SALTS)).cast("int")).join(stock, ["comment", "_salt"], "left")
     delta = F.col("length.new") - F.coalesce(F.col("length.old"), F.lit(0))
     return ev.select(
         "meta_id",
@@ -56,7 +61,7 @@ def event_features(events: DataFrame) -> DataFrame:
         F.coalesce(F.col("user"), F.lit("")).rlike(IP_PATTERN).cast("double").alias("f_ip_user"),
         (F.col("comment").isNull() | (F.trim(F.col("comment")) == "")).cast("double").alias("f_comment_missing"),
         F.log1p(F.coalesce(F.length("comment"), F.lit(0))).alias("f_comment_len"),
-        F.log1p(F.when(F.col("comment").isNull(), F.lit(0)).otherwise(F.col("_freq"))).alias("f_comment_freq"),
+        F.log1p(F.when(F.col("comment").isNull(), F.lit(0)).otherwise(F.coalesce("_freq", F.lit(1)))).alias("f_comment_freq"),
         F.coalesce(F.col("minor").cast("double"), F.lit(0.0)).alias("f_minor"),
         F.col("minor").isNull().cast("double").alias("f_minor_missing"),
         (F.coalesce(F.col("namespace"), F.lit(-1)) == 0).cast("double").alias("f_main_namespace"),
@@ -75,7 +80,8 @@ def _pipeline() -> Pipeline:
 
 def bot_edit_classifier(events: DataFrame) -> DataFrame:
     """Train on the events outside the hold-out share and score the held-out ones."""
-    feats = event_features(events).persist()
+    scratch_root(events.sparkSession)
+    feats = event_features(events).checkpoint()
     train = feats.where(~F.col("held_out") & F.col("label").isNotNull())
     held = feats.where(F.col("held_out"))
     model = _pipeline().fit(train)
