@@ -69,11 +69,14 @@ def fetch_urls(
     timeout: float = 15.0,
     transport_factory: Callable[[], Transport] | None = None,
     context_cols: tuple[str, ...] = (),
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Add ``status``, ``body`` and ``error`` to every row of ``df`` by fetching ``url_col``.
 
     ``context_cols`` are passed to the transport as keyword arguments, row by row (for example a
-    replay transport reading a recorded response that was joined onto each URL).
+    replay transport reading a recorded response that was joined onto each URL). ``parallelism`` deals the
+    URLs out to so many tasks first: fetching waits for servers, so even a small table gains from many.
+    A NULL URL is not fetched and gets an error.
     """
     headers = dict(headers or {"User-Agent": "driftwood/0.1"})
     factory = transport_factory or default_transport_factory
@@ -95,4 +98,4 @@ def fetch_urls(
             pdf["status"] = pdf["status"].astype("Int32")
             yield pdf.drop(columns=[c for c in context_cols if c not in keep])
 
-    return df.mapInPandas(run, out_schema)
+    return (df.repartition(parallelism) if parallelism else df).mapInPandas(run, out_schema)
