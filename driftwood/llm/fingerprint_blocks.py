@@ -36,12 +36,20 @@ def close_blocks(values: DataFrame, radius: int, parts: int, tile: int) -> DataF
     keyed = values.select("id", "fingerprint", F.explode(masks).alias("m")).select(
         "id", "fingerprint", F.col("m.part").alias("part"), F.col("fingerprint").bitwiseAND(F.col("m.mask")).alias("key")
     )
-    shared = keyed.groupBy("part", "key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    tiles = shared.select("part", "key", F.ceil(F.col("rows") / tile).cast("int").alias("tiles"))
+    return key_blocks(keyed, ["part", "key"], "id", ["fingerprint", "id"], tile).select("members")
+
+
+def key_blocks(keyed: DataFrame, keys: list[str], id_col: str, members: list[str], tile: int) -> DataFrame:
+    """The columns ``keys`` and ``members``, arrays of rows with equal keys in order.
+
+    Two rows with equal keys are together in at least one array. Keys of one row have none.
+    """
+    shared = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    tiles = shared.select(*keys, F.ceil(F.col("rows") / tile).cast("int").alias("tiles"))
     placed = (
-        keyed.join(tiles, ["part", "key"])
-        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
+        keyed.join(tiles, keys)
+        .withColumn("own", F.pmod(F.xxhash64(id_col), F.col("tiles")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     )
-    blocks = placed.groupBy("part", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    return blocks.agg(F.sort_array(F.collect_list(F.struct("fingerprint", "id"))).alias("members")).select("members")
+    blocks = placed.groupBy(*keys, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return blocks.agg(F.sort_array(F.collect_list(F.struct(*members))).alias("members")).select(*keys, "members")
