@@ -5,30 +5,27 @@ probability of every next character after up to ``ORDER`` earlier ones; longer c
 were seen, and shorter ones fill in. A URL's score is the difference of its two log-likelihoods per
 character. The threshold is the one that errs least on examples the models were not trained on.
 
-Counts are kept in tables of fixed size, addressed by a hash of the characters, so the model stays small
-enough to send to every task however many URLs it was counted from.
+Every context and every string of a context and its next character is counted exactly, in tables that grow
+with the examples. A character's likelihood depends on the ``ORDER`` + 1 characters that end with it, so it is worked
+out once for each different such window, and URLs are joined to their windows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.session import scratch_root
 
 ORDER = 4
-# Cells per table; there is a table for each number of characters and each side.
-CELLS = 1 << 16
 # Weight of the shorter context's estimate, in characters seen.
 SMOOTHING = 2.0
 # Scores are told apart in steps of this size when the threshold is set.
 STEP = 0.02
-
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Log-likelihoods are added up as integers of this many to 1, so that their order changes nothing.
+UNITS = 1 << 32
 
 
 def host_of(url: Column) -> Column:
@@ -52,90 +49,47 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return found
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each character the cells of the 1 to ORDER + 1 characters that end there, and each text's length.
+def _windows(text: Column) -> Column:
+    """For each character the ORDER + 1 characters that end there; digits are read as 0."""
+    padded = F.concat(F.lit("\x01" * ORDER), F.translate(text, "123456789", "0" * 9))
 
-    Digits are read as 0. Cells of several characters never reach into the text before.
-    """
-    encoded = [(t.as_py() or "").encode() for t in texts]
-    lengths = np.array([len(t) for t in encoded], np.int64)
-    octets = np.frombuffer(b"".join(encoded), np.uint8).copy()
-    octets[(octets >= 48) & (octets <= 57)] = 48
-    place = np.arange(len(octets)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    cells = np.zeros((ORDER + 1, len(octets)), np.int64)
-    state = np.zeros(len(octets), np.uint64)
-    for back in range(ORDER + 1):
-        earlier = np.zeros(len(octets), np.uint64)
-        earlier[back:] = octets[: len(octets) - back]
-        earlier[place < back] = 1  # before the beginning
-        state = (state ^ earlier) * _MULTIPLIER
-        state ^= state >> np.uint64(29)
-        cells[back] = (state % np.uint64(CELLS)).astype(np.int64)
-    return cells, lengths
-
-
-def _contexts(texts: pa.Array) -> np.ndarray:
-    """For each character the cells of the 0 to ORDER characters before it; the first is the empty context."""
-    cells, lengths = _grams(texts)
-    before = np.zeros_like(cells)
-    before[1:, 1:] = cells[:-1, :-1]
-    starts = (np.cumsum(lengths) - lengths)[lengths > 0]
-    before[1:, starts] = CELLS - 1 - np.arange(ORDER)[:, None]
-    return before
-
-
-def train(examples: DataFrame) -> np.ndarray:
-    """Counts by side (0 rejected, 1 accepted), kind (context, or context and character), length and cell.
-
-    ``examples`` has ``text`` and ``accepted``. The counts of each task are added up by Spark; their number
-    is bounded by the size of the tables.
-    """
+    def cut(chars: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.array_join(F.slice(chars, i, ORDER + 1), ""))
+
+    return F.get(F.transform(F.array(F.split(padded, "")), cut), F.lit(0))
+
+
+def _parts(window: Column) -> Column:
+    """The window's contexts of 1 to ORDER characters, and those of 0 to ORDER with the character that follows."""
+    contexts = [(f"context{n}", window.substr(ORDER + 1 - n, n)) for n in range(1, ORDER + 1)]
+    grams = [(f"gram{n}", window.substr(ORDER + 1 - n, n + 1)) for n in range(ORDER + 1)]
+    return F.array(*[F.struct(F.lit(kind).alias("kind"), part.alias("part")) for kind, part in contexts + grams])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, 2, ORDER + 1, CELLS), np.int64)
-        for batch in batches:
-            for side in (0, 1):
-                texts = batch["text"].filter(pa.compute.equal(batch["accepted"], bool(side)))
-                for kind, cells in enumerate((_contexts(texts), _grams(texts)[0])):
-                    for length in range(ORDER + 1):
-                        totals[side, kind, length] += np.bincount(cells[length], minlength=CELLS)
-        flat = totals.ravel()
-        some = np.flatnonzero(flat)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(flat[some])], ["cell", "n"])
-
-    summed = examples.select("text", "accepted").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
-    counts = summed.toPandas()
-    totals = np.zeros(2 * 2 * (ORDER + 1) * CELLS, np.float32)
-    totals[counts["cell"].to_numpy(np.int64)] = counts["n"].to_numpy(np.float32)
-    return totals.reshape(2, 2, ORDER + 1, CELLS)
-
-
-def score(texts: pa.Array, model: np.ndarray) -> np.ndarray:
-    """Log-likelihood per character under the accepted model less that under the rejected one; 0 for no text."""
-    grams, lengths = _grams(texts)
-    contexts = _contexts(texts)
-    sides = []
-    for seen in model:
-        likely = np.full(grams.shape[1], 1 / 256)
-        for length in range(ORDER + 1):
-            context, gram = seen[0, length, contexts[length]], seen[1, length, grams[length]]
-            likely = (np.minimum(gram, context) + SMOOTHING * likely) / (context + SMOOTHING)
-        sides.append(np.log(likely))
-    of_text = np.repeat(np.arange(len(lengths)), lengths)
-    return np.bincount(of_text, sides[1] - sides[0], len(lengths)) / np.maximum(lengths, 1)
-
-
-def with_scores(rows: DataFrame, model: np.ndarray) -> DataFrame:
-    """The rows with a column ``score`` for their column ``text``."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = pa.array(score(batch["text"], shared.value), pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "score"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
-    return rows.mapInArrow(run, f"{fields}, score double")
+
+def with_scores(texts: DataFrame) -> DataFrame:
+    """``text`` and ``score``: log-likelihood per character under the accepted model less that under the rejected one.
+
+    ``texts`` has every ``text`` once, and how many ``accepted`` and ``rejected`` examples it stands for.
+    """
+    texts = texts.where("text != ''").withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    cut = texts.select("number", "accepted", "rejected", F.explode(_windows(F.col("text"))).alias("window"))
+    sides = ("accepted", "rejected")
+    seen = cut.groupBy("window").agg(*[F.sum(side).alias(side) for side in sides]).checkpoint()
+    totals = seen.agg(*[F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in sides]).first()
+    parts = seen.select("window", *sides, F.inline(_parts(F.col("window"))))
+    counts = parts.groupBy("kind", "part").agg(*[F.sum(side).alias(side) for side in sides]).where("accepted + rejected > 0")
+    kinds = [f"context{n}" for n in range(1, ORDER + 1)] + [f"gram{n}" for n in range(ORDER + 1)]
+    found = parts.select("window", "kind", "part").join(counts, ["kind", "part"], "left").groupBy("window").agg(
+        *[F.coalesce(F.max(F.when(F.col("kind") == k, F.col(side))), F.lit(0)).alias(f"{side}_{k}") for k in kinds for side in sides]
+    )
+    for side in sides:
+        found = found.withColumn(side, F.lit(1 / 256))
+        for n in range(ORDER + 1):
+            context = F.col(f"{side}_context{n}") if n else F.lit(totals[side])
+            found = found.withColumn(side, (F.col(f"{side}_gram{n}") + SMOOTHING * F.col(side)) / (context + SMOOTHING))
+    likely = found.select("window", F.round((F.log("accepted") - F.log("rejected")) * UNITS).cast("bigint").alias("likely"))
+    scores = cut.select("number", "window").join(likely, "window").groupBy("number").agg(F.sum("likely").alias("likely"))
+    return texts.join(scores, "number").select("text", (F.col("likely") / UNITS / F.length("text")).alias("score"))
 
 
 def _threshold(scored: DataFrame) -> float:
@@ -171,11 +125,17 @@ def filter_urls(
     rows = rows.withColumn("text", F.concat(F.regexp_replace("host", r"\.[^.]*$", ""), "path"))
     ruled = F.col("rule").isin(*allowed)
     held_out = F.pmod(F.xxhash64("host"), F.lit(5)) == 0  # whole hosts, as new URLs bring new hosts
-    examples = rows.where(F.col("rule").isNotNull()).select("text", ruled.alias("accepted"), held_out.alias("held_out"))
-    model = train(examples.where("NOT held_out"))
-    least = _threshold(with_scores(examples.where("held_out"), model))
-    one_sided = not all(model[side].any() for side in (0, 1))
-    accepted = F.when(F.col("rule").isNotNull(), ruled).otherwise(F.lit(one_sided) | (F.col("score") >= least))
-    return with_scores(rows, model).select(
+    rows = rows.withColumn("accepted", F.when(F.col("rule").isNotNull(), ruled)).withColumn("held_out", held_out)
+    texts = rows.groupBy("text").agg(
+        F.count_if(F.col("accepted") & ~F.col("held_out")).alias("accepted"),
+        F.count_if(~F.col("accepted") & ~F.col("held_out")).alias("rejected"),
+    )
+    texts = texts.checkpoint()
+    scored = rows.join(with_scores(texts), "text", "left").withColumn("score", F.coalesce("score", F.lit(0.0))).checkpoint()
+    least = _threshold(scored.where("held_out AND accepted IS NOT NULL"))
+    examples = texts.where("text != ''").agg(F.sum("accepted"), F.sum("rejected")).first()
+    one_sided = not all(examples)
+    accepted = F.coalesce("accepted", F.lit(one_sided) | (F.col("score") >= least))
+    return scored.select(
         F.col("id").alias(id_col), "host", "path", "rule", F.when(accepted, "allow").otherwise("block").alias("verdict"), "score"
     )
