@@ -1,8 +1,9 @@
 """Finding the licence of every file in a tree.
 
-A file's lines, and for licence files the whole text too, are compared with licence notices by the cosine
-of their TF-IDF vectors. Only words that notices use can add to the product, so most lines are done after
-one look-up. A file without a notice of its own takes the licence of the nearest folder above it that holds
+A file's lines, stretches of a line as long as a notice, and for licence files the whole text are compared with
+licence notices by the cosine of their TF-IDF vectors. Document frequencies are counted over all files. Tasks only
+know those of the notices' words; what could reach the limit if all other words weighed least gets the
+frequencies of its other words by a join. A file without a notice of its own takes the licence of the nearest folder above it that holds
 a licence file, found by joining folders with their ancestors' paths.
 """
 
@@ -57,36 +58,50 @@ _words = re.compile(r"[^\W_]+(?:\.[0-9]+)*").findall
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([-_.].*)?$"
 
 
+def document_frequencies(files: DataFrame) -> DataFrame:
+    """``word`` and ``files``, the number of files that have it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter(word for text in batch["text"] for word in set(_words((text.as_py() or "").lower())))
+            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "files"])
+
+    return files.select("text").mapInArrow(count, "word string, files bigint").groupBy("word").agg(F.sum("files").alias("files"))
+
+
 class NoticeMatcher:
-    """Compares text with notices; rare words among the notices weigh most, words of no notice as much."""
-
-    def __init__(self, notices: Mapping[str, Sequence[str]]):
-        counted = [(name, Counter(_words(text.lower()))) for name, texts in notices.items() for text in texts]
-        frequency = Counter(word for _, words in counted for word in words)
-        self.idf = {word: 1 + math.log((1 + len(counted)) / (1 + n)) for word, n in frequency.items()}
-        self.unseen = 1 + math.log(1 + len(counted))
-        self.entries: dict[str, list[tuple[int, float]]] = {}
-        self.names = [name for name, _ in counted]
-        for i, (_, words) in enumerate(counted):
-            norm = self.norm(words)
-            for word, n in words.items():
-                self.entries.setdefault(word, []).append((i, n * self.idf[word] / norm))
-
-    def norm(self, words: Counter) -> float:
-        return math.sqrt(sum((n * self.idf.get(word, self.unseen)) ** 2 for word, n in words.items()))
-
-    def best(self, text: str) -> tuple[float, str | None]:
-        """The cosine with the most similar notice, and its name."""
+    """Finds what may be similar to a notice, from the document frequencies of the notices' words."""
+
+    def __init__(self, notices: Mapping[str, Sequence[str]], frequency: Mapping[str, int], total: int, min_cosine: float):
+        self.least = min_cosine
+        self.notices = []
+        for name, texts in notices.items():
+            for text in texts:
+                words = Counter(_words(text.lower()))
+                idf = {word: 1 + math.log((1 + total) / (1 + frequency.get(word, 0))) for word in words}
+                norm = math.sqrt(sum((n * idf[word]) ** 2 for word, n in words.items()))
+                self.notices.append((name, words.total(), {word: n * idf[word] / norm for word, n in words.items()}))
+        known = {word for _, _, weights in self.notices for word in weights}
+        self.idf = {word: 1 + math.log((1 + total) / (1 + frequency.get(word, 0))) for word in known}
+
+    def possible(self, text: str) -> Iterator[dict]:
+        """Notice, product and norm without other words, and those words, for the text and its stretches."""
         found = _words(text.lower())
-        known = [word for word in found if word in self.entries]
-        if not known:
-            return 0.0, None
-        products = [0.0] * len(self.names)
-        for word, n in Counter(known).items():
-            for i, weight in self.entries[word]:
-                products[i] += n * self.idf[word] * weight
-        top = max(range(len(products)), key=products.__getitem__)
-        return products[top] / self.norm(Counter(found)), self.names[top]
+        known = self.idf.keys() & set(found)
+        for name, length, weights in self.notices if known else ():
+            # No stretch has a higher cosine than the share of the notice that the text's words make up.
+            if sum(weights[word] ** 2 for word in known if word in weights) < self.least**2 - 1e-9:
+                continue
+            stretches = [found]
+            if len(found) > length:
+                stretches += [found[i : i + length] for i, word in enumerate(found) if word in weights]
+            for stretch in stretches:
+                words = Counter(stretch)
+                product = sum(n * self.idf[word] * weights[word] for word, n in words.items() if word in weights)
+                norm = sum((n * self.idf[word]) ** 2 for word, n in words.items() if word in self.idf)
+                others = [{"word": word, "n": n} for word, n in words.items() if word not in self.idf]
+                if product >= (self.least - 1e-9) * math.sqrt(norm + sum(x["n"] ** 2 for x in others)):
+                    yield {"name": name, "product": product, "norm": norm, "others": others}
 
 
 def detect_licenses(
@@ -94,14 +109,20 @@ def detect_licenses(
 ) -> DataFrame:
     """``path``, ``own_license`` and ``similarity`` of every file, from its ``path`` and ``text``.
 
-    The most similar line decides, or the whole text of a licence file. Files without a notice, with NULL or
-    empty text have a NULL licence.
+    The most similar line or part of one decides, or the whole text of a licence file. Files without a notice,
+    with NULL or empty text have a NULL licence and similarity 0.
     """
+    scratch_root(files.sparkSession)
     notices = dict(notices)
     license_file = re.compile(LICENSE_FILE)
+    frequencies = document_frequencies(files).checkpoint()
+    total = files.count()
+    wanted = sorted({word for texts in notices.values() for text in texts for word in _words(text.lower())})
+    frequency = {row["word"]: row["files"] for row in frequencies.where(F.col("word").isin(wanted)).collect()}
+    kind = pa.list_(pa.struct({"name": pa.string(), "product": pa.float64(), "norm": pa.float64(), "others": pa.list_(pa.struct({"word": pa.string(), "n": pa.int64()}))}))
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = NoticeMatcher(notices)
+        matcher = NoticeMatcher(notices, frequency, total, min_cosine)
         for batch in batches:
             found = []
             for path, text in zip(batch["path"], batch["text"]):
@@ -109,12 +130,21 @@ def detect_licenses(
                 parts = text.split("\n")
                 if license_file.match((path.as_py() or "").rpartition("/")[2]):
                     parts.append(text)
-                similarity, name = max(map(matcher.best, parts), key=lambda x: x[0])
-                found.append((similarity, name if similarity >= min_cosine else None))
-            columns = [pa.array([x[1] for x in found], pa.string()), pa.array([x[0] for x in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays([batch["path"], *columns], ["path", "own_license", "similarity"])
-
-    return files.select("path", "text").mapInArrow(detect, "path string, own_license string, similarity double")
+                found.append([x for part in parts for x in matcher.possible(part)])
+            yield pa.RecordBatch.from_arrays([batch["path"], pa.array(found, kind)], ["path", "possible"])
+
+    schema = "path string, possible array<struct<name: string, product: double, norm: double, others: array<struct<word: string, n: bigint>>>>"
+    rows = files.select("path", "text").mapInArrow(detect, schema).withColumn("file", F.monotonically_increasing_id()).checkpoint()
+    parts = rows.select("file", F.posexplode("possible").alias("part", "x")).select("file", "part", "x.*")
+    idf = 1 + F.log((1 + total) / (1 + F.col("files")))
+    others = parts.select("file", "part", F.inline("others")).join(frequencies, "word")
+    others = others.groupBy("file", "part").agg(F.sum((F.col("n") * idf) ** 2).alias("rest"))
+    similarity = F.col("product") / F.sqrt(F.col("norm") + F.coalesce("rest", F.lit(0.0)))
+    scored = parts.join(others, ["file", "part"], "left").select("file", "part", "name", similarity.alias("similarity"))
+    best = scored.where(F.col("similarity") >= min_cosine).groupBy("file").agg(
+        F.max_by("name", F.struct("similarity", -F.col("part"))).alias("own_license"), F.max("similarity").alias("similarity")
+    )
+    return rows.join(best, "file", "left").select("path", "own_license", F.coalesce("similarity", F.lit(0.0)).alias("similarity"))
 
 
 def scan_licenses(

@@ -119,3 +119,14 @@ def test_licenses_are_found_and_inherited(spark):
     assert got["/a/b/two.py"] == ("Apache-2.0", "file", None)
     assert got["/a/LICENSE"] == ("MIT", "file", None)
     assert got["/d/three.py"] == got["/ab/four.py"] == got[None] == (None, None, None)
+
+
+def test_licenses_within_longer_lines(spark):
+    files = [
+        ("/a/one.py", "Copyright 2021 Acme. Licensed under the MIT license."),
+        ("/a/two.py", "# tool.py helper Licensed under the MIT license."),
+        ("/a/three.py", "the work of the house is to be seen in this and that"),
+        *[(f"/b/{i}.py", f"the plain text number {i} of this work") for i in range(40)],
+    ]
+    found = license_scan.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: r.license for r in found if r.license} == {"/a/one.py": "MIT", "/a/two.py": "MIT"}
