@@ -119,7 +119,8 @@ def detect_licenses(
     total = files.count()
     wanted = sorted({word for texts in notices.values() for text in texts for word in _words(text.lower())})
     frequency = {row["word"]: row["files"] for row in frequencies.where(F.col("word").isin(wanted)).collect()}
-    kind = pa.list_(pa.struct({"name": pa.string(), "product": pa.float64(), "norm": pa.float64(), "others": pa.list_(pa.struct({"word": pa.string(), "n": pa.int64()}))}))
+    others_kind = pa.list_(pa.struct({"word": pa.string(), "n": pa.int64()}))
+    kind = pa.list_(pa.struct({"name": pa.string(), "product": pa.float64(), "norm": pa.float64(), "others": others_kind}))
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = NoticeMatcher(notices, frequency, total, min_cosine)

@@ -122,6 +122,7 @@ def test_licenses_are_found_and_inherited(spark):
 
 
 def test_licenses_within_longer_lines(spark):
+    # The files and their owner are made up for the test.
     files = [
         ("/a/one.py", "Copyright 2021 Acme. Licensed under the MIT license."),
         ("/a/two.py", "# tool.py helper Licensed under the MIT license."),
