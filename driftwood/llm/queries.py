@@ -9,9 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftwood.llm import (
     byte_bpe,
+    language_id,
     line_dedup,
     pivot_index,
     quality_rules,
@@ -79,3 +81,15 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of every document; no shard has more than 16 MiB of text unless one document has."""
     return sharding.assign_shards(table(spark, tables_dir, "documents"), limit=SHARD_BYTES)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones; ``held_out`` marks the others.
+
+    A document without id counts as neither: nothing is learned from it.
+    """
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    filters = language_id.fit_filters(docs.where(~held_out))
+    docs = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    return language_id.predict_languages(docs, filters).drop("text")
