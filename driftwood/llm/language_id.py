@@ -27,7 +27,7 @@ LEAST_COUNT = 2
 HASHES = 3
 CELLS_PER_SEQUENCE = 8
 # Characters looked up at a time.
-WINDOW = 1 << 20
+PIECE = 1 << 20
 UNDETERMINED = "und"
 
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -58,35 +58,48 @@ def _places(hashes: np.ndarray, cells: int) -> Iterator[np.ndarray]:
         yield ((hashes + np.uint64(i) * step) & np.uint64(cells - 1)).astype(np.int64)
 
 
+def _pieces(texts: list[str | None]) -> Iterator[list[tuple[int, str]]]:
+    """The texts, with their numbers, in groups of about PIECE characters. Longer texts are cut after a space.
+
+    A word of more than PIECE letters is cut too, and loses the few sequences across the cut.
+    """
+    group, size = [], 0
+    for i, text in enumerate(texts):
+        start = 0
+        while text and start < len(text):
+            stop = start + PIECE
+            if stop < len(text):
+                stop = text.rfind(" ", start, stop) + 1 or stop
+            group.append((i, text[start:stop].lower() + " "))
+            size += stop - start if stop < len(text) else len(text) - start
+            start = stop
+            if size >= PIECE:
+                yield group
+                group, size = [], 0
+    if group:
+        yield group
+
+
 def sequences(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of the letter sequences of all texts, and the numbers of their texts, piece by piece.
+    """Hashes of the letter sequences of all texts, and the numbers of their texts in order, piece by piece.
 
     Words are runs of letters in lower case with a space on each side; no sequence goes beyond them.
     """
-    lowered = [(t or "").lower() + " " for t in texts]
-    codes = np.frombuffer((" " + "".join(lowered)).encode("utf-32-le", "surrogatepass"), np.uint32)
-    owners = np.repeat(np.arange(-1, len(texts)), [1, *map(len, lowered)])
-    letter = _letters()[codes]
-    kept = letter | np.concatenate([[True], letter[:-1]])
-    codes, owners = np.where(letter, codes, 0)[kept].astype(np.uint64), owners[kept]
-    for start in range(0, len(codes), WINDOW):
-        part = codes[start : start + WINDOW + ORDERS[-1] - 1]
-        hashes = part[: min(WINDOW, len(part))] + np.uint64(1)
-        whole = np.ones(len(hashes), bool)
+    for group in _pieces(texts):
+        codes = np.frombuffer((" " + "".join(t for _, t in group)).encode("utf-32-le", "surrogatepass"), np.uint32)
+        owners = np.repeat([group[0][0], *(i for i, _ in group)], [1, *(len(t) for _, t in group)])
+        letter = _letters()[codes]
+        kept = letter | np.concatenate([[True], letter[:-1]])
+        codes, owners = np.where(letter, codes, 0)[kept].astype(np.uint64), owners[kept]
+        hashes, whole = codes + np.uint64(1), np.ones(len(codes), bool)
         for order in range(2, ORDERS[-1] + 1):
-            length = min(len(hashes), len(part) - order + 1)
-            if length <= 0:
-                break
-            following = part[order - 1 : order - 1 + length]
-            hashes = hashes[:length] * _STEP + following + np.uint64(1)
-            whole = whole[:length]
-            if order > 2:
-                whole = whole & (part[order - 2 : order - 2 + length] != 0)
+            hashes = hashes[:-1] * _STEP + codes[order - 1 :] + np.uint64(1)
+            whole = whole[:-1] if order == 2 else whole[:-1] & (codes[order - 2 : -1] != 0)
             if order in ORDERS:
                 mixed = hashes[whole]
                 mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIX
-                # The last character, as a sequence may begin with the space after the text before.
-                yield mixed ^ (mixed >> np.uint64(29)), owners[start + order - 1 : start + order - 1 + length][whole]
+                # The last character's text: a sequence may begin with the space after the text before.
+                yield mixed ^ (mixed >> np.uint64(29)), owners[order - 1 :][whole]
 
 
 def fit_filters(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageFilters:

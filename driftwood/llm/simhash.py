@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.llm.components import connected_components, local_roots
@@ -55,16 +55,20 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(majority, bitorder="little").tobytes(), "little", signed=True)
 
 
+def _text_hash(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(text_col, F.lit("")))
+
+
 def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``fingerprint`` (a signed 64-bit integer) of every row; NULL texts count as empty."""
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    """``id``, ``hash`` (of the text) and ``fingerprint`` (a signed 64-bit integer) of every row; NULL texts count as empty."""
+    docs = docs.select(F.col(id_col).alias("id"), _text_hash(text_col).alias("hash"), F.col(text_col).cast("binary").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(x.as_py() or b"", shingle_words) for x in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.int64())], ["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["hash"], pa.array(found, pa.int64())], ["id", "hash", "fingerprint"])
 
-    return docs.mapInArrow(run, "id bigint, fingerprint bigint")
+    return docs.mapInArrow(run, "id bigint, hash bigint, fingerprint bigint")
 
 
 def close_pairs(values: np.ndarray, following: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,8 +165,24 @@ def near_duplicates(
     )
 
 
-def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """The document of the smallest id of each group, with all its columns unchanged; rows without id stay."""
-    groups = near_duplicates(docs, shingle_words, radius)
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4, parts: int = 6) -> DataFrame:
+    """One row of each group of near copies, with all its columns unchanged: that of the smallest id, NULL last.
+
+    Groups and rows are told apart by text, not by id alone. So a text stays that has its id in common with a
+    copy, and of rows that repeat both id and text only one does. Texts without words are one group.
+    """
+    scratch_root(docs.sparkSession)
+    rows = fingerprints(docs, shingle_words).checkpoint()
+    values = rows.select(F.col("fingerprint").alias("id"), "fingerprint").distinct()
+    groups = connected_components(links_within(values, radius, parts), "node", "near")
+    grouped = rows.join(groups, rows["fingerprint"] == groups["node"], "left")
+    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "hash")).alias("first")
+    kept = grouped.groupBy(F.coalesce("component", "fingerprint")).agg(first).select("first.id", "first.hash")
+    copies = rows.groupBy(F.col("id").alias("own"), F.col("hash").alias("text")).agg(F.count(F.lit(1)).alias("copies"))
+    kept = kept.join(copies, F.col("id").eqNullSafe(F.col("own")) & (F.col("hash") == F.col("text")))
+    kept = kept.select(F.struct("id", "hash", "copies").alias("_kept")).checkpoint()
+    found = docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept.id")) & (_text_hash("text") == F.col("_kept.hash")))
+    once = found.where("_kept.copies = 1").drop("_kept")
+    if kept.where("_kept.copies > 1").isEmpty():
+        return once
+    return once.union(found.where("_kept.copies > 1").dropDuplicates(["_kept"]).drop("_kept"))
