@@ -2,7 +2,8 @@
 
 A line is its words in lower case. Two 64-bit hashes identify it. Its fingerprint has a bit for each of many hash
 functions on words, set if most words of the line have it set. An edited line keeps most bits, and the share of
-bits that differ grows with the angle between the lines' bags of words.
+bits that differ grows with the angle between the lines' bags of words. Short words, which nearly all lines have
+in common, don't count, unless there are few others.
 """
 
 from __future__ import annotations
@@ -14,14 +15,17 @@ from dataclasses import dataclass
 import numpy as np
 
 # A fingerprint's 64-bit integers.
-PRINTS = 7
+PRINTS = 6
 # Bytes worked on at a time; a longer line is one piece.
 PIECE = 1 << 20
+# Letters or digits of a short word, and how many longer ones a line needs to do without short ones.
+SHORT, ENOUGH = 3, 8
 
 _PRIME = 0x100000001B3
 _LANES = np.uint64(0x0101010101010101)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_LETTER = np.array([i > 127 or chr(i).isalnum() for i in range(256)])
 
 
 @dataclass
@@ -97,7 +101,11 @@ def read_lines(texts: list[str | None], least_words: int | None) -> Iterator[Lin
         printed = count >= least_words if least_words is not None else np.zeros(len(count), bool)
         prints = np.zeros((len(first), PRINTS), np.uint64)
         if printed.any():
-            prints[printed] = _prints(words[np.repeat(printed, count)], count[printed])
+            letters = np.cumsum(_LETTER[data])
+            longer = letters[stops] - letters[starts] + _LETTER[data[starts]] > SHORT
+            counts = np.add.reduceat(longer, first, dtype=np.int64)
+            counted = np.repeat(printed, count) & (longer | np.repeat(counts < ENOUGH, count))
+            prints[printed] = _prints(words[counted], np.where(counts < ENOUGH, count, counts)[printed])
         own = line[first]
         yield Lines(np.array(owners)[own], np.array(numbers)[own], np.stack(hashes, axis=1), prints, printed)
 
