@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 
 # A fingerprint's 64-bit integers.
-PRINTS = 6
+PRINTS = 4
 # Bytes worked on at a time; a longer line is one piece.
 PIECE = 1 << 20
 # Letters or digits of a short word, and how many longer ones a line needs to do without short ones.
