@@ -31,9 +31,14 @@ def quote_ident(name: str) -> str:
     return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
 
 
+def quote_text(text: str) -> str:
+    """A text as a SQL literal."""
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
+
+
 def ensure_schema(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a namespace if it is missing; a second call is a no-op."""
-    loc = " LOCATION '{}'".format(location.replace("\\", "\\\\").replace("'", "\\'")) if location else ""
+    loc = f" LOCATION {quote_text(location)}" if location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_ident(name)}{loc}")
 
 

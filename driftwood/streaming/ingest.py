@@ -60,14 +60,14 @@ from driftwood.functions.lineage import (
 )
 from driftwood.functions.names import blank_to_positional, clean_names
 from driftwood.sources.files import EMPTY_MARKER, detect_format, escape_glob
-from driftwood.sources.tables import quote_ident
+from driftwood.sources.tables import quote_ident, quote_text
+from driftwood.streaming.corrections import BATCH_COLUMN, replace_corrected_files, switch_partitions
 from driftwood.streaming.schema_log import Column, HadoopFiles, SchemaLog
 
 DEFAULT_RESCUE_COLUMN = "_rescued_data"
 # Bounds what one batch holds in memory; a larger backlog takes more batches.
 MAX_FILES_PER_BATCH = 1000
 CORRUPT_KEY = "_corrupt_record"
-BATCH_COLUMN = "_ingest_batch"
 
 # Text patterns deciding whether a CSV value fits a type (and driving type inference).
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -463,7 +463,7 @@ class _BatchWriter:
 
     # -- table ----------------------------------------------------------------------------------
 
-    def _table_location(self, spark, name: str) -> str:
+    def table_location(self, spark, name: str) -> str:
         """Where a table's files live: given, remembered in the state folder, or under its namespace.
 
         Tables are created as external tables at this location, so losing the catalog entry never
@@ -485,18 +485,19 @@ class _BatchWriter:
         files.write_text(record, loc)
         return loc
 
-    def _ensure_table(self, spark, name: str, schema: T.StructType):
+    def widen_table(self, spark, name: str, schema: T.StructType):
         cols = [f for f in schema.fields if f.name != BATCH_COLUMN]
         if not spark.catalog.tableExists(name):
             ddl = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in cols)
-            loc = self._table_location(spark, name)
+            loc = self.table_location(spark, name)
             self.cfg["files"].mkdirs(loc)
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {quote_ident(name)} ({ddl}, {quote_ident(BATCH_COLUMN)} STRING) "
-                f"USING parquet PARTITIONED BY ({quote_ident(BATCH_COLUMN)}) LOCATION '{loc}'"
+                f"USING parquet PARTITIONED BY ({quote_ident(BATCH_COLUMN)}) LOCATION {quote_text(loc)}"
             )
             # Batches published before the catalog lost the table come back as partitions.
             spark.sql(f"ALTER TABLE {quote_ident(name)} RECOVER PARTITIONS")
+            switch_partitions(spark, name, loc)
             spark.catalog.refreshTable(name)
             return
         existing = {c.lower() for c in spark.table(name).columns}
@@ -507,7 +508,7 @@ class _BatchWriter:
             spark.catalog.refreshTable(name)
 
     @staticmethod
-    def _aligned(spark, name: str, df: DataFrame) -> DataFrame:
+    def aligned(spark, name: str, df: DataFrame) -> DataFrame:
         target = spark.table(name).schema
         have = {c.lower(): c for c in df.columns}
         cols = [
@@ -518,8 +519,8 @@ class _BatchWriter:
 
     def _publish(self, spark, name: str, df: DataFrame, part: str) -> int:
         """Replace exactly this batch's partition (a static partition overwrite) and count it."""
-        self._ensure_table(spark, name, df.schema)
-        aligned = self._aligned(spark, name, df).drop(BATCH_COLUMN)
+        self.widen_table(spark, name, df.schema)
+        aligned = self.aligned(spark, name, df).drop(BATCH_COLUMN)
         view = f"_driftwood_batch_{uuid.uuid4().hex[:12]}"
         aligned.createOrReplaceTempView(view)
         try:
@@ -531,6 +532,43 @@ class _BatchWriter:
             spark.catalog.dropTempView(view)
         return spark.table(name).where(F.col(BATCH_COLUMN) == F.lit(part)).count()
 
+    def partition(self, batch_id: int) -> str:
+        """The value of the batch column for the rows of one batch."""
+        return f"{self.cfg['ingest_id']}-{batch_id:09d}"
+
+    def table_rows(self, spark, paths: list[str], header_rows=None) -> tuple[DataFrame | None, DataFrame | None, int]:
+        """What the files add to the table, after the persisted frame it comes from, and the schema version used.
+
+        Both frames are None if the files hold no records.
+        """
+        cfg = self.cfg
+        if cfg["format"] == "csv":
+            raw, resolved, _, version = self._csv_frame(spark, paths, header_rows)
+        else:
+            raw, resolved, _, version = self._json_frame(spark, paths)
+        if raw is None:
+            return None, None, version
+        columns, mapping, unknown = resolved
+        if cfg["format"] == "csv":
+            data_cols, entries = self._typed_csv(raw, columns, mapping, unknown)
+        else:
+            data_cols, entries = self._typed_json(columns, mapping, unknown)
+        select = list(data_cols)
+        if cfg["rescued_column"]:
+            select.append(self._rescue_expr(entries).alias(cfg["rescued_column"]))
+        if cfg["lineage"]:
+            select += [
+                decode_file_uri(F.col("_path")).alias(SOURCE_FILENAME),
+                ingestion_time(cfg["clock"]).alias(INGESTION_TIMESTAMP),
+                load_date(cfg["clock"]).alias(LOAD_DATE),
+            ]
+        select.append(F.col("_path"))
+        source = raw if cfg["format"] == "csv" else self._parsed_lines(raw, columns, unknown)
+        out = source.select(*select)
+        if cfg["transform"] is not None:
+            out = cfg["transform"](out)
+        return raw, out.drop("_path"), version
+
     # -- one micro-batch ------------------------------------------------------------------------
 
     def _batch_files(self, batch_id: int, observed: int) -> int:
@@ -572,35 +610,13 @@ class _BatchWriter:
             paths = sorted({r["path"] for r in header_rows})
         else:
             paths = sorted({r[0] for r in batch_df.select("path").collect()})
-        part = f"{cfg['ingest_id']}-{batch_id:09d}"
+        part = self.partition(batch_id)
         rows = quarantined = 0
         version = 0
         if paths:
-            if cfg["format"] == "csv":
-                raw, resolved, _, version = self._csv_frame(spark, paths, header_rows)
-            else:
-                raw, resolved, _, version = self._json_frame(spark, paths)
+            raw, out, version = self.table_rows(spark, paths, header_rows)
             if raw is not None:
-                columns, mapping, unknown = resolved
-                if cfg["format"] == "csv":
-                    data_cols, entries = self._typed_csv(raw, columns, mapping, unknown)
-                else:
-                    data_cols, entries = self._typed_json(columns, mapping, unknown)
-                select = list(data_cols)
-                if cfg["rescued_column"]:
-                    select.append(self._rescue_expr(entries).alias(cfg["rescued_column"]))
-                if cfg["lineage"]:
-                    select += [
-                        decode_file_uri(F.col("_path")).alias(SOURCE_FILENAME),
-                        ingestion_time(cfg["clock"]).alias(INGESTION_TIMESTAMP),
-                        load_date(cfg["clock"]).alias(LOAD_DATE),
-                    ]
-                select.append(F.col("_path"))
-                source = raw if cfg["format"] == "csv" else self._parsed_lines(raw, columns, unknown)
-                out = source.select(*select)
-                if cfg["transform"] is not None:
-                    out = cfg["transform"](out)
-                out = out.drop("_path").withColumn(BATCH_COLUMN, F.lit(part))
+                out = out.withColumn(BATCH_COLUMN, F.lit(part))
                 quarantine = cfg["quarantine_table"]
                 if quarantine and cfg["rescued_column"]:
                     flagged = F.col(cfg["rescued_column"]).isNotNull()
@@ -636,7 +652,7 @@ def ingest(
     hints: str | T.StructType | None = None,
     evolution: str = "add_new_columns",
     rescued_column: str | None = None,
-    max_files_per_trigger: int = MAX_FILES_PER_BATCH,
+    max_files_per_trigger: int | None = None,
     trigger: str = "available_now",
     processing_interval: str = "1 second",
     timeout: float | None = None,
@@ -647,6 +663,7 @@ def ingest(
     table_location: str | None = None,
     fail_after_write: int | None = None,
     on_batch: Callable[[DataFrame, int], None] | None = None,
+    corrections: bool = False,
 ) -> IngestResult:
     """Ingest the files landed under ``source`` that this ``state_dir`` has not committed yet.
 
@@ -659,7 +676,11 @@ def ingest(
     table. ``on_batch(rows, batch_id)`` runs after a batch is published, with that batch's rows as
     stored, to feed downstream tables; it must itself be idempotent per batch id.
     ``fail_after_write`` makes that batch fail once after its rows are written, to drill recovery.
+    With ``corrections`` files that were overwritten since they were read are read again, and their new
+    rows take the place of the old ones (see :mod:`driftwood.streaming.corrections`).
     """
+    if corrections and (quarantine_table or not lineage or trigger != "available_now"):
+        raise ValueError("corrections need lineage columns, a single table and an available_now trigger")
     if evolution not in ("add_new_columns", "none"):
         raise ValueError(f"unknown evolution mode {evolution!r}")
     if _is_inside(state_dir, source):
@@ -706,7 +727,7 @@ def ingest(
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob or f"*.{fmt}")
         .option("maxFileAge", "36500d")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", max_files_per_trigger or MAX_FILES_PER_BATCH)
     )
     files_stream = reader.load(source)
     if fmt == "csv":
@@ -731,6 +752,8 @@ def ingest(
                 raise IngestTimeout(f"ingest of {source} did not finish within {timeout} s")
     if query.exception() is not None:
         raise query.exception()
+    if corrections:
+        replace_corrected_files(spark, source, writer_fn)
     return IngestResult(table, fmt, writer_fn.reports)
 
 
