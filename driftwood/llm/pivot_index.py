@@ -18,13 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.llm.components import connected_components, local_roots
 from driftwood.session import scratch_root
 
-# The index is fitted on a sample: about PIVOTS_PER_ROOT * sqrt(vectors) of them, MAX_PIVOTS at most.
+# The index is fitted on a sample: of each length about PIVOTS_PER_ROOT * sqrt(vectors), MAX_PIVOTS at most.
 PIVOTS_PER_ROOT = 2
 MAX_PIVOTS = 16_384
 # Pivots that describe a vector, and how many of them two close vectors share.
@@ -72,6 +73,26 @@ def _matrix(values: pa.Array, rows: int) -> np.ndarray:
     return values.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
 
 
+def fit_pivots(distinct: DataFrame) -> dict[int, tuple[int, np.ndarray]]:
+    """For each length of vectors the number of its first pivot, and its pivots, from rows of ``id`` and ``vector``."""
+    length = F.size("vector")
+    totals = {r["length"]: r["count"] for r in distinct.groupBy(length.alias("length")).count().collect()}
+    if not totals:
+        return {}
+    # The vectors whose hashed ids are lowest, as many of each length as it needs.
+    shares = {n: min(MAX_PIVOTS, PIVOTS_PER_ROOT * math.sqrt(total)) / total for n, total in totals.items()}
+    drawn = F.xxhash64("id").bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
+    share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), length)
+    chosen: dict[int, list] = {n: [] for n in totals}
+    for vector in distinct.where(drawn < share).orderBy("id").select("vector").toPandas()["vector"]:
+        chosen[len(vector)].append(vector)
+    pivots, first = {}, 0
+    for n, vectors in sorted(chosen.items()):
+        pivots[n] = first, unit(np.array(vectors, np.float64)) if vectors else np.eye(1, n)
+        first += len(pivots[n][1])
+    return pivots
+
+
 def near_vectors(
     rows: DataFrame, least_cosine: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
@@ -79,7 +100,7 @@ def near_vectors(
 
     ``component_id`` is the smallest id reachable over links, and a row is kept if that is its own.
     Vectors that are NULL, empty, zero or hold NULL or non-finite components, and rows without id, have no
-    links. Vectors of another length than most are linked with equal ones only.
+    links. Vectors of different lengths are never linked; each length has pivots of its own.
     """
     spark = rows.sparkSession
     scratch_root(spark)
@@ -87,21 +108,19 @@ def near_vectors(
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     usable = F.col("id").isNotNull() & F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     distinct = rows.where(usable).groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    lengths = distinct.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    length, total = lengths or (0, 0)
-    alike = distinct.where(F.size("vector") == length)
-    count = min(MAX_PIVOTS, math.ceil(PIVOTS_PER_ROOT * math.sqrt(total)))
-    chosen = alike.orderBy(F.xxhash64("id"), "id").limit(count).select("vector").toPandas()["vector"]
-    pivots = spark.sparkContext.broadcast(unit(np.array(chosen.tolist(), np.float64)) if len(chosen) else np.zeros((0, 0)))
+    pivots = spark.sparkContext.broadcast(fit_pivots(distinct))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                near = nearest_pivots(unit(_matrix(batch["vector"], batch.num_rows).astype(np.float64)), pivots.value)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(near.astype(np.int32)))], [*batch.schema.names, "near"])
+            lengths = pc.list_value_length(batch["vector"])
+            for length in lengths.unique():
+                own = batch.filter(pc.equal(lengths, length))
+                first, references = pivots.value[length.as_py()]
+                near = first + nearest_pivots(unit(_matrix(own["vector"], own.num_rows).astype(np.float64)), references)
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(list(near.astype(np.int32)))], [*own.schema.names, "near"])
 
     kind = rows.schema["vector"].dataType.simpleString()
-    described = alike.mapInArrow(describe, f"vector {kind}, id bigint, copies bigint, near array<int>").checkpoint()
+    described = distinct.mapInArrow(describe, f"vector {kind}, id bigint, copies bigint, near array<int>").checkpoint()
     entered = F.slice(F.sort_array("near"), 1, F.greatest(F.size("near") - SHARED + 1, F.lit(1)))
     listed = described.withColumn("pivot", F.explode(entered))
     tiles = listed.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))

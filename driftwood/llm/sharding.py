@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftwood.llm.row_keys import content, with_row_keys
 from driftwood.session import scratch_root
 
 HASH_BITS = 64
@@ -44,26 +45,36 @@ def shard_directory(sized: DataFrame, limit: int) -> DataFrame:
     return directory
 
 
+def _shards(sized: DataFrame, limit: int) -> DataFrame:
+    """``hash``, ``shard``, ``shard_bytes`` and ``shard_rows`` of every hash among rows of ``hash`` and ``n_bytes``."""
+    directory = shard_directory(sized, limit).checkpoint()
+    depths = [r["depth"] for r in directory.select("depth").distinct().collect()]  # 65 at most
+    hashes = sized.select("hash").distinct()
+    places = hashes.withColumn("depth", F.explode(F.lit(depths or [0]).cast("array<int>"))).withColumn("prefix", _prefix(F.col("depth")))
+    name = F.when(F.col("depth") == 0, "").otherwise(F.expr("lpad(bin(prefix), depth, '0')"))
+    return places.join(directory, ["depth", "prefix"]).select("hash", name.alias("shard"), "shard_bytes", "shard_rows")
+
+
+def _n_bytes(text_col: str) -> Column:
+    return F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint")
+
+
 def assign_shards(docs: DataFrame, limit: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: its id, ``n_bytes``, ``shard`` (its hash bits as text), ``shard_bytes`` and ``shard_rows``.
 
     Sizes are those of the UTF-8 text; NULL has none. A document over the limit has a shard of its own.
-    Rows that repeat an id share its shard.
+    Rows are placed one by one, also those that repeat an id or have none.
     """
-    scratch_root(docs.sparkSession)
-    size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint")
-    sized = docs.select(F.col(id_col).alias("id"), size.alias("n_bytes"), F.xxhash64(id_col).alias("hash")).checkpoint()
-    directory = shard_directory(sized, limit).checkpoint()
-    depths = [r["depth"] for r in directory.select("depth").distinct().collect()]  # 65 at most
-    places = sized.withColumn("depth", F.explode(F.lit(depths or [0]).cast("array<int>"))).withColumn("prefix", _prefix(F.col("depth")))
-    name = F.when(F.col("depth") == 0, "").otherwise(F.expr("lpad(bin(prefix), depth, '0')"))
-    return places.join(directory, ["depth", "prefix"]).select(
-        F.col("id").alias(id_col), "n_bytes", name.alias("shard"), "shard_bytes", "shard_rows"
-    )
+    rows = docs.select(F.col(id_col).alias("id"), _n_bytes(text_col).alias("n_bytes"), content(id_col, text_col).alias("same"))
+    sized = with_row_keys(rows, "same", "hash").drop("same").checkpoint()
+    return sized.join(_shards(sized, limit), "hash").select(F.col("id").alias(id_col), "n_bytes", "shard", "shard_bytes", "shard_rows")
 
 
 def write_shards(docs: DataFrame, path: str, limit: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write the documents as Parquet, one folder ``shard=...`` for each shard."""
-    shards = assign_shards(docs, limit, id_col, text_col).select(F.col(id_col).alias("_id"), F.concat(F.lit("s"), "shard").alias("shard"))
-    rows = docs.drop("shard").join(shards.distinct(), docs[id_col].eqNullSafe(F.col("_id"))).drop("_id")
-    rows.repartition("shard").write.partitionBy("shard").parquet(path)
+    rows = docs.select(F.struct("*").alias("doc"), _n_bytes(text_col).alias("n_bytes"), content(id_col, text_col).alias("same"))
+    rows = with_row_keys(rows, "same", "hash").checkpoint()
+    placed = rows.join(_shards(rows.select("hash", "n_bytes"), limit), "hash")
+    columns = [F.col("doc").getField(c).alias(c) for c in docs.columns if c != "shard"]
+    placed = placed.select(*columns, F.concat(F.lit("s"), "shard").alias("shard"))
+    placed.repartition("shard").write.partitionBy("shard").parquet(path)

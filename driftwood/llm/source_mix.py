@@ -18,6 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftwood.llm.row_keys import content, with_row_keys
 from driftwood.llm.text import count_words
 from driftwood.operators.ranking import with_global_position
 from driftwood.session import scratch_root
@@ -139,25 +140,28 @@ def mix_sources(
     source_col: str = "source",
     text_col: str = "text",
 ) -> DataFrame:
-    """Per row: ``id``, ``source``, ``size`` in words, ``source_size``, ``target`` and ``copies``.
+    """Per row: ``id``, ``source``, ``size`` in words, ``source_size``, ``target``, ``copies`` and ``same``.
 
-    NULL texts have size 0 and 0 copies, as have blank ones. NULL is a source of its own. Rows of one
-    source that repeat an id, NULL included, are taken equally often.
+    NULL texts have size 0 and 0 copies, as have blank ones. NULL is a source of its own. Every row is decided by
+    itself, also if it repeats an id or has none; ``same`` is equal for rows of equal id, source and text.
     """
-    scratch_root(docs.sparkSession)
     rows = docs.select(
-        F.col(id_col).cast("bigint").alias("id"), F.col(source_col).alias("source"), count_words(F.col(text_col)).alias("size")
-    ).checkpoint()
+        F.col(id_col).cast("bigint").alias("id"),
+        F.col(source_col).alias("source"),
+        count_words(F.col(text_col)).alias("size"),
+        content(id_col, F.col(source_col).isNull(), source_col, text_col).alias("same"),
+    )
+    rows = with_row_keys(rows, "same", "key").checkpoint()
     targets = source_targets(rows, weights, max_repeats).checkpoint()
-    units = rows.where("size > 0").groupBy("source", "id").agg(F.sum("size").alias("size"))
+    units = rows.where("size > 0").groupBy("source", "key").agg(F.sum("size").alias("size"))
     rate = F.col("t.target") / F.col("t.source_size")
     rated = units.alias("u").join(targets.alias("t"), F.expr("u.source <=> t.source"))
-    parts = rated.select("u.source", "u.id", "u.size", (rate - F.floor(rate)).alias("part"))
+    parts = rated.select("u.source", F.col("u.key").alias("id"), "u.size", (rate - F.floor(rate)).alias("part"))
     extra = rounded_copies(parts, seed)
-    taken = rows.alias("r").join(extra.alias("e"), F.expr("r.id <=> e.id AND r.source <=> e.source"), "left")
+    taken = rows.alias("r").join(extra.alias("e"), F.expr("r.key = e.id AND r.source <=> e.source"), "left")
     taken = taken.select("r.*", "extra").alias("r").join(targets.alias("t"), F.expr("r.source <=> t.source"))
     copies = F.when(F.col("r.size") > 0, F.floor(rate) + F.col("extra")).otherwise(0)
-    return taken.select("r.id", "r.source", "r.size", "t.source_size", "t.target", copies.cast("bigint").alias("copies"))
+    return taken.select("r.id", "r.source", "r.size", "t.source_size", "t.target", copies.cast("bigint").alias("copies"), "r.same")
 
 
 def mixed_sizes(docs: DataFrame) -> DataFrame:
@@ -169,9 +173,11 @@ def mixed_sizes(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document as often as it is taken, with all its columns unchanged."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("id", "source").agg(F.max("copies").alias("copies"))
-    own = copies.select(F.struct("id", "source").alias("_of"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("_each"))
-    counted = count_words(docs["text"]) > 0
-    joined = docs.where(counted).join(own, docs["doc_id"].eqNullSafe(own["_of.id"]) & docs["source"].eqNullSafe(own["_of.source"]))
-    return joined.select(*[docs[c] for c in docs.columns], F.explode("_each").alias("_copy")).drop("_copy")
+    """The mix itself: each document as often as it is taken, with all its columns unchanged.
+
+    Rows of equal id, source and text stand for each other: what is taken of them has the other columns of one.
+    """
+    taken = mix_sources(docs).where("copies > 0").select(F.col("same").alias("_same"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("_each"))
+    own = docs.select(F.struct("*").alias("_doc"), content("doc_id", F.col("source").isNull(), "source", "text").alias("_same"))
+    joined = own.dropDuplicates(["_same"]).join(taken, "_same")
+    return joined.select("_doc", F.explode("_each")).select("_doc.*")
