@@ -131,3 +131,43 @@ def test_licenses_within_longer_lines(spark):
     ]
     found = license_scan.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()
     assert {r.path: r.license for r in found if r.license} == {"/a/one.py": "MIT", "/a/two.py": "MIT"}
+
+
+def test_related_licenses_are_told_apart(spark):
+    gnu = (
+        "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n"
+        "# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.\n\nimport os"
+    )
+    texts = {
+        "GPL-2.0": [gnu.format("General Public License", 2), "Licensed under the GNU General Public License v2.0"],
+        "GPL-3.0": [gnu.format("General Public License", 3)],
+        "LGPL-2.1": [gnu.format("Lesser General Public License", 2.1), "This work is licensed under the GNU Lesser General Public License, version 2.1."],
+        "AGPL-3.0": [gnu.format("Affero General Public License", 3)],
+        "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+        "BSD-3-Clause": ["x = 1 # Licensed under the BSD 3-Clause License."],
+        "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Licensed under CC BY-SA 4.0."],
+        "Apache-1.1": ["Licensed under the Apache Software License, Version 1.1"],
+        None: ["This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "Licensed under the MPL, version 1.1"],
+    }
+    files = [(f"/{name}/{i}.py", text) for name, own in texts.items() for i, text in enumerate(own)]
+    files += [(f"/plain/{i}.py", f"the plain text number {i} of this work") for i in range(40)]
+    found = license_scan.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    want = {f"/{name}/{i}.py": name for name, own in texts.items() for i, _ in enumerate(own)}
+    assert {r.path: r.license for r in found if r.path in want} == want
+    assert not any(r.license for r in found if r.path not in want)
+
+
+def test_license_similarity_equals_plain_tf_idf(spark):
+    rnd = random.Random(17)
+    notices = {"one": ["alpha beta gamma delta"], "two": ["gamma delta epsilon zeta eta"]}
+    words = "alpha beta gamma delta epsilon zeta eta theta iota kappa".split()
+    texts = [" ".join(rnd.choices(words, k=rnd.randint(0, 4))) for _ in range(150)]
+    files = spark.createDataFrame([(f"/{i}", t) for i, t in enumerate(texts)], "path string, text string")
+    frequency = Counter(word for text in texts for word in set(text.split()))
+    idf = {word: 1 + np.log((1 + len(texts)) / (1 + frequency[word])) for word in words}
+    vector = lambda text: np.array([text.split().count(word) * idf[word] for word in words])
+    got = {r.path: r.similarity for r in license_scan.detect_licenses(files, notices).collect()}
+    for i, text in enumerate(texts):
+        a = vector(text)
+        cosines = [a @ vector(n) / np.linalg.norm(a) / np.linalg.norm(vector(n)) for own in notices.values() for n in own] if text else [0.0]
+        assert np.isclose(got[f"/{i}"], max(cosines) if max(cosines) >= license_scan.MIN_COSINE else 0.0)
