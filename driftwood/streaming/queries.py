@@ -12,14 +12,15 @@ RocksDB state store provider for such state. The watermarked window query bounds
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftwood.plans.feed import EVENT_SCHEMA, parse_events
-from driftwood.functions.sse import decode_sse
+from driftwood.functions.sse import decode_sse, is_event_payload, payload_text
 from driftwood.session import new_run_dir
 
 DEFAULT_EVENTS_PER_CAPTURE = 20
@@ -86,10 +87,11 @@ def _await(query, timeout: float | None) -> None:
 
 
 def latest_version(spark: SparkSession, table_path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The newest complete-mode snapshot written by :func:`run_complete`."""
+    """The newest complete-mode snapshot that :func:`run_complete` finished writing."""
     from driftwood.streaming.schema_log import HadoopFiles
 
-    names = [n for n in HadoopFiles(spark).list_names(table_path) if n.startswith("v=")]
+    files = HadoopFiles(spark)
+    names = [n for n in files.list_names(table_path) if n.startswith("v=") and files.exists(f"{table_path}/{n}/_SUCCESS")]
     if not names:
         return spark.createDataFrame([], schema) if schema is not None else spark.createDataFrame([], "dummy string")
     return spark.read.parquet(f"{table_path}/{names[-1]}")
@@ -191,26 +193,49 @@ CAPTURE_OUTPUT = T.StructType(
         T.StructField("payload", T.StringType()),
     ]
 )
-CAPTURE_STATE = T.StructType([T.StructField("kept", T.LongType())])
+# ``waiting`` is JSON text: the runs of line numbers that arrived, and the events that wait for lines before them.
+CAPTURE_STATE = T.StructType([T.StructField("kept", T.LongType()), T.StructField("waiting", T.StringType())])
+
+
+def merged_runs(runs: list[list[int]], numbers: Iterable[int]) -> list[list[int]]:
+    """Runs ``[first, last]`` of whole numbers, in order, with more numbers added."""
+    merged: list[list[int]] = []
+    for first, last in sorted([*runs, *([n, n] for n in numbers)]):
+        if merged and first <= merged[-1][1] + 1:
+            merged[-1][1] = max(last, merged[-1][1])
+        else:
+            merged.append([first, last])
+    return merged
 
 
 def _first_events_per_capture(limit: int):
     def keep_first(key, chunks: Iterator, state):
         import pandas as pd
 
-        kept = state.get[0] if state.exists else 0
-        room = limit - kept
-        best = None
+        kept, waiting = state.get if state.exists else (0, "[[], []]")
+        runs, held = json.loads(waiting)
+        events = {seq: payload for seq, payload in held}
         for chunk in chunks:
-            if room <= 0:
+            if kept >= limit:
                 continue
-            merged = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
-            best = merged.nsmallest(room, "seq")
-        if best is not None and room > 0 and len(best):
-            state.update((kept + len(best),))
-            yield best[["capture_id", "seq", "payload"]]
-        elif not state.exists:
-            state.update((kept,))
+            new = chunk[chunk["seq"].notna()]
+            for first, last in runs:
+                new = new[~new["seq"].between(first, last)]
+            runs = merged_runs(runs, new["seq"].astype("int64").tolist())
+            found = new[new["payload"].notna()]
+            events.update(zip(found["seq"].astype("int64").tolist(), found["payload"]))
+            # Nothing behind the last event that there is room for can be landed any more.
+            events = dict(sorted(events.items())[: limit - kept])
+            if len(events) == limit - kept:
+                end = max(events)
+                runs = [[first, min(last, end)] for first, last in runs if first <= end]
+        complete = runs[0][1] if runs and runs[0][0] == 0 else -1
+        ready = [(seq, payload) for seq, payload in sorted(events.items()) if seq <= complete]
+        kept += len(ready)
+        left = [[], []] if kept >= limit else [runs, [x for x in sorted(events.items()) if x[0] > complete]]
+        state.update((kept, json.dumps(left)))
+        if ready:
+            yield pd.DataFrame({"capture_id": key[0], "seq": [seq for seq, _ in ready], "payload": [text for _, text in ready]})
 
     return keep_first
 
@@ -218,19 +243,16 @@ def _first_events_per_capture(limit: int):
 def streaming_capture_landing(
     spark: SparkSession, tables_dir: str, limit: int = DEFAULT_EVENTS_PER_CAPTURE, root: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Land the first ``limit`` valid events of each capture as JSON lines while lines arrive.
+    """Land the first ``limit`` valid events of each capture as JSON lines while lines arrive, in any order.
 
-    The per-capture count of events already landed is operator state (``applyInPandasWithState``),
-    so it carries across micro-batches and restarts. Each chunk is reduced to the ``limit`` lowest
-    sequence numbers as it arrives, so a long capture never sits whole in one task's memory.
-
-    Lines of a capture are expected in sequence order across micro-batches, as a capture receives
-    them; landed events are never taken back, so a line that arrives after later lines of its
-    capture filled the limit is not landed.
+    Landed events are never taken back, so an event waits in operator state until all lines before it have
+    arrived. State holds ``limit`` events of a capture at most, and survives restarts. Lines delivered again are
+    ignored. Behind a line that never arrives, nothing of its capture is landed.
     """
     root = root or new_run_dir(spark, "stream-capture")
-    lines = stream_table(spark, tables_dir, "feed_lines", max_files).select("capture_id", "seq", "line")
-    payloads = decode_sse(lines).select("capture_id", "seq", "payload")
+    lines = stream_table(spark, tables_dir, "feed_lines", max_files).where("capture_id IS NOT NULL")
+    texts = lines.select("capture_id", "seq", payload_text(F.col("line")).alias("text"))
+    payloads = texts.select("capture_id", "seq", F.when(is_event_payload(F.col("text")), F.col("text")).alias("payload"))
     first = payloads.groupBy("capture_id").applyInPandasWithState(
         _first_events_per_capture(limit), CAPTURE_OUTPUT, CAPTURE_STATE, "append", "NoTimeout"
     )

@@ -87,6 +87,23 @@ def test_capture_landing_equals_batch_across_restarts(spark, split_dir, tmp_dir)
     assert rows(got, *cols) == rows(expected, *cols)
 
 
+def test_capture_landing_in_any_order_of_arrival(spark, sf0001, tmp_dir):
+    lines = spark.read.parquet(f"{sf0001}/feed_lines.parquet")
+    expected = rows(feed.feed_capture_events(lines, 5), "capture_id", "seq", "id", "title", "server_name")
+    waves = [lines.where("seq % 7 = 3"), lines.where("seq > 30"), lines.where("seq BETWEEN 8 AND 30"), lines.where("seq < 8")]
+    for i, wave in enumerate(waves):
+        wave.coalesce(1).write.parquet(f"{tmp_dir}/feed_lines.parquet/wave={i}")
+        got = sq.streaming_capture_landing(spark, tmp_dir, limit=5, root=f"{tmp_dir}/capture") if i else None
+        if i == 1:
+            assert got.count() == 0
+    assert rows(got, "capture_id", "seq", "id", "title", "server_name") == expected
+
+
+def test_merged_runs():
+    assert sq.merged_runs([], []) == []
+    assert sq.merged_runs([[0, 2], [5, 6]], [9, 4, 3, 11, 9]) == [[0, 6], [9, 9], [11, 11]]
+
+
 def test_event_activity_stream_over_many_files(spark, split_dir, tmp_dir):
     got = sq.streaming_event_activity(spark, split_dir, root=f"{tmp_dir}/act", max_files=1)
     whole = spark.read.parquet(*[os.path.join(split_dir, f"d{i}", "change_events.parquet") for i in range(4)])
