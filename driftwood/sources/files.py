@@ -165,7 +165,14 @@ def read_csv(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Overwrite ``path`` with headed CSV files, optionally spread over ``files`` partitions."""
+    """Overwrite ``path`` with headed CSV files, optionally spread over ``files`` partitions.
+
+    A row whose only column is NULL would be a blank line, which readers skip; writing one fails instead.
+    """
+    if len(df.columns) == 1:
+        only = F.col(f"`{df.columns[0]}`")
+        failed = F.raise_error(F.lit("CSV can't hold a NULL in a table of one column")).cast(df.schema[0].dataType)
+        df = df.select(F.coalesce(only, failed).alias(df.columns[0]))
     out = fan_out(df, files) if files else df
     out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 

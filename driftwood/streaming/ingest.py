@@ -38,7 +38,9 @@ import csv
 import datetime as dt
 import io
 import json
+import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -78,8 +80,6 @@ BOOLEAN_PATTERN = r"(?i)^(true|false)$"
 HEADER_PREFIX_CHARS = 1 << 20
 # Where the rescue column keeps the cells of a CSV record that go beyond its file's header.
 EXTRA_KEY = "_extra_cells"
-# Types whose values can be cast from their JSON text.
-PLAIN_TYPES = ("bigint", "int", "double", "boolean")
 # Estimated cost of opening one file when packing a batch's files into read tasks (Spark's default
 # is 4 MB, which puts dozens of small landed files into one task).
 OPEN_COST_BYTES = 256 * 1024
@@ -366,19 +366,15 @@ class _BatchWriter:
         keys = sorted(keys, key=lambda k: (k.lower(), k))
 
         def infer(names: list[str]) -> dict[str, str]:
-            sample = spark.read.json([escape_glob(p) for p in paths])
-            found = {f.name: f.dataType for f in sample.schema.fields}
-            out = {}
-            for n in names:
-                t = found.get(n)
-                if isinstance(t, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-                    out[n] = "bigint"
-                elif isinstance(t, (T.DoubleType, T.FloatType)):
+            plain = [n for n in names if not set(n) & set("'\\")]  # others can't stand in a path
+            values = lines.where("_valid").select(F.try_parse_json("_line").alias("v"))
+            found = values.agg(F.lit(0), *[F.schema_of_variant_agg(F.try_variant_get("v", f"$['{n}']", "variant")) for n in plain]).first()
+            out = dict.fromkeys(names, "string")
+            for n, kind in zip(plain, found[1:]):
+                if kind in ("BIGINT", "BOOLEAN"):
+                    out[n] = kind.lower()
+                elif kind == "DOUBLE" or re.fullmatch(r"DECIMAL\(\d+,[1-9]\d*\)", kind or ""):
                     out[n] = "double"
-                elif isinstance(t, T.BooleanType):
-                    out[n] = "boolean"
-                else:
-                    out[n] = "string"
             return out
 
         columns, mapping, unknown, version = self._resolve(spark, keys, infer)
@@ -411,37 +407,56 @@ class _BatchWriter:
         return out, entries
 
     @staticmethod
-    def _parsed_lines(lines: DataFrame, columns, unknown) -> DataFrame:
+    def _json_keys(columns, mapping, unknown) -> dict[str, tuple[int, str | None]]:
+        """Each key to read, with its type (None if unknown) and the number of earlier keys that differ in case only."""
+        types = {c.name: c.type for c in columns}
+        keys = types | {key: types[name] for key, name in sorted(mapping.items()) if key != name} | dict.fromkeys(unknown)
+        seen = Counter()
+        placed = {}
+        for key, kind in keys.items():
+            placed[key] = seen[key.lower()], kind
+            seen[key.lower()] += 1
+        return placed
+
+    def _parsed_lines(self, lines: DataFrame, columns, mapping, unknown) -> DataFrame:
         """Each JSON line parsed twice, typed and as raw text, in its own projection.
 
         Later expressions refer to these columns many times; keeping the parses in a projection of
         their own (Catalyst does not inline an expensive expression referenced more than once)
-        means each line is parsed twice in all, not twice per column.
+        means each line is parsed twice in all, not twice per column. Keys that differ in case only
+        would be ambiguous in one struct, so each further spelling is parsed into structs of its own.
         """
-        typed_schema = T.StructType([T.StructField(c.name, spark_type(c.type)) for c in columns])
-        raw_schema = T.StructType([T.StructField(n, T.StringType()) for n in [c.name for c in columns] + list(unknown)])
-        return lines.withColumn("_typed", F.from_json(F.col("_line"), typed_schema, {"allowNonNumericNumbers": "false"})).withColumn(
-            "_raw", F.from_json(F.col("_line"), raw_schema, STRICT_OPTIONS)
-        )
+        keys = self._json_keys(columns, mapping, unknown)
+        for at in sorted({at for at, _ in keys.values()}):
+            own = {key: kind for key, (place, kind) in keys.items() if place == at}
+            typed = T.StructType([T.StructField(key, spark_type(kind)) for key, kind in own.items() if kind])
+            raw = T.StructType([T.StructField(key, T.StringType()) for key in own])
+            if typed:
+                lines = lines.withColumn(f"_typed{at}", F.from_json("_line", typed, {"allowNonNumericNumbers": "false"}))
+            lines = lines.withColumn(f"_raw{at}", F.from_json("_line", raw, STRICT_OPTIONS))
+        return lines
 
     def _typed_json(self, columns, mapping, unknown):
         rescue = self.cfg["rescued_column"]
         valid = F.col("_valid")
-        # The two parses are added as columns first (see _parsed_lines), so each runs once per line.
-        typed = F.col("_typed")
-        rawp = F.col("_raw")
+        keys = self._json_keys(columns, mapping, unknown)
+
+        # The parses are added as columns first (see _parsed_lines), so each runs once per line.
+        def raw(key: str) -> SparkColumn:
+            return F.col(f"_raw{keys[key][0]}").getField(key)
+
+        def fitting(key: str) -> SparkColumn:
+            at, kind = keys[key]
+            return raw(key) if kind == "string" else F.col(f"_typed{at}").getField(key)
+
         out, entries = [], []
         for c in columns:
-            raw_v = rawp.getField(c.name)
-            value = raw_v if c.type == "string" else typed.getField(c.name)
+            raw_v, value = raw(c.name), fitting(c.name)
             misfit = raw_v.isNotNull() & value.isNull()
             for key in sorted(k for k, name in mapping.items() if name == c.name and k != name):
-                # Parsed by itself: a struct with both spellings would be ambiguous.
-                other = F.get_json_object("_line", f"$['{key}']")
-                fitting = other if c.type == "string" else other.try_cast(c.type) if c.type in PLAIN_TYPES else F.lit(None).cast(c.type)
-                fills = raw_v.isNull() & value.isNull() & fitting.isNotNull() & F.lit(self.cfg["evolution"] != "none")
-                entries += [F.lit(key), F.when(valid & ~fills, other)] if rescue else []
-                value = F.when(fills, fitting).otherwise(value)
+                fills = raw_v.isNull() & value.isNull() & fitting(key).isNotNull() & F.lit(self.cfg["evolution"] != "none")
+                entries += [F.lit(key), F.when(valid & ~fills, raw(key))] if rescue else []
+                value = F.when(fills, fitting(key)).otherwise(value)
             if c.type != "string":
                 if rescue:
                     entries += [F.lit(c.name), F.when(valid & misfit, raw_v)]
@@ -450,7 +465,7 @@ class _BatchWriter:
             out.append(F.when(valid, value).cast(c.type).alias(c.name))
         if rescue:
             for u in unknown:
-                entries += [F.lit(u), F.when(valid, rawp.getField(u))]
+                entries += [F.lit(u), F.when(valid, raw(u))]
             entries += [F.lit(CORRUPT_KEY), F.when(~valid, F.col("_line"))]
         return out, entries
 
@@ -563,7 +578,7 @@ class _BatchWriter:
                 load_date(cfg["clock"]).alias(LOAD_DATE),
             ]
         select.append(F.col("_path"))
-        source = raw if cfg["format"] == "csv" else self._parsed_lines(raw, columns, unknown)
+        source = raw if cfg["format"] == "csv" else self._parsed_lines(raw, columns, mapping, unknown)
         out = source.select(*select)
         if cfg["transform"] is not None:
             out = cfg["transform"](out)

@@ -177,7 +177,7 @@ def event_feed_ingest(
     **options,
 ):
     """Decode captured feed lines, land the first ``limit`` valid events of each capture as JSON lines,
-    and ingest the landing folder with the ten event type hints, schema evolution, rescue and an
+    and ingest the landing folder with the ten event type hints, inferred types for other fields, schema evolution, rescue and an
     ``ingested_at`` processing time. A capture that keeps no event writes nothing.
     """
     from driftwood.plans.feed import feed_capture_events
@@ -187,6 +187,7 @@ def event_feed_ingest(
     kwargs = dict(
         format="json",
         hints=EVENT_HINTS,
+        infer_types=True,
         rescued_column=DEFAULT_RESCUE_COLUMN,
         transform=lambda df: df.withColumn("ingested_at", F.current_timestamp()),
     )

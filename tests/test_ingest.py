@@ -196,7 +196,7 @@ def test_event_feed_ingest_lands_and_ingests(spark, ws):
     # Events land under the typed ten-field schema: a misfit is already NULL when landed.
     assert got[1].bot is None and got[1].namespace == 0 and got[1]._rescued_data is None
     assert got[2].bot is False and got[2].title == "B" and got[2].ingested_at is not None
-    assert (got[2].capture_id, got[2].seq) == ("1", "2")  # fields without a hint land as text
+    assert (got[2].capture_id, got[2].seq) == (1, 2)  # fields without a hint get inferred types
 
 
 def test_stream_to_table_appends_once(spark, ws, tmp_dir):
@@ -351,3 +351,28 @@ def test_json_keys_that_differ_in_case(spark, tmp_dir):
     rows = {r.id: r for r in _bronze(spark, tmp_dir, "a.json", "json", lines, hints="id BIGINT, title STRING").collect()}
     assert rows[1].title == "lower" and rows[2].title == "UPPER" and rows[3].title == "a"
     assert '"b"' in rows[3]._rescued_data and rows[2]._rescued_data is None
+
+
+def test_misfits_under_another_spelling_are_rescued(spark, tmp_dir):
+    lines = '{"id":1,"Bot":"yes"}\n{"ID":"7","bot":true}\n{"ID":8,"BOT":false}\n{"id":9,"n":1,"x":1.5,"o":{"a":1}}\n'
+    table = _bronze(spark, tmp_dir, "a.json", "json", lines, hints="id BIGINT, bot BOOLEAN", infer_types=True)
+    rows = [(r.id, r.bot, r._rescued_data and json.loads(r._rescued_data)) for r in table.collect()]
+    assert sorted(rows, key=str) == [(1, None, {"Bot": "yes"}), (8, False, None), (9, None, None), (None, True, {"ID": "7"})]
+    types = {f.name: f.dataType.simpleString() for f in table.schema.fields}
+    assert (types["n"], types["x"], types["o"]) == ("bigint", "double", "string")
+
+
+def test_unknown_keys_that_differ_in_case_are_all_rescued(spark, tmp_dir):
+    lines = '{"id":1,"Foo":"a","foo":2,"FOO":null}\n{"id":2,"foo":"b"}\n'
+    table = _bronze(spark, tmp_dir, "a.json", "json", lines, hints="id BIGINT", evolution="none")
+    assert {r.id: json.loads(r._rescued_data) for r in table.collect()} == {1: {"Foo": "a", "foo": "2"}, 2: {"foo": "b"}}
+
+
+def test_one_column_csv_export_refuses_null(spark, tmp_dir):
+    from driftwood.sources.files import export_csv, read_exported_csv
+
+    rows = spark.createDataFrame([("a",), ("",), ("b",)], "v string")
+    export_csv(rows, f"{tmp_dir}/out")
+    assert sorted(r.v for r in read_exported_csv(spark, f"{tmp_dir}/out", rows.schema).collect()) == ["", "a", "b"]
+    with pytest.raises(Exception, match="one column"):
+        export_csv(spark.createDataFrame([("a",), (None,)], "v string"), f"{tmp_dir}/bad")
