@@ -376,3 +376,20 @@ def test_one_column_csv_export_refuses_null(spark, tmp_dir):
     assert sorted(r.v for r in read_exported_csv(spark, f"{tmp_dir}/out", rows.schema).collect()) == ["", "a", "b"]
     with pytest.raises(Exception, match="one column"):
         export_csv(spark.createDataFrame([("a",), (None,)], "v string"), f"{tmp_dir}/bad")
+
+
+def test_state_is_listed_once_for_many_batches(spark, ws, monkeypatch):
+    from driftwood.streaming.jobs import MeasureSilverUpsert
+    from driftwood.streaming.schema_log import HadoopFiles
+
+    root, ns = ws
+    for i in range(4):
+        write(f"{root}/land/{i}.csv", f"entity,year,emissions_total_per_capita\nA,2000,{i}\n", 1_000 + i)
+    listed, plain = [], HadoopFiles.list_names
+    monkeypatch.setattr(HadoopFiles, "list_names", lambda self, path: listed.append(path) or plain(self, path))
+    silver = MeasureSilverUpsert(spark, f"{ns}.silver", f"{root}/silver")
+    hints = "year BIGINT, emissions_total_per_capita DOUBLE"
+    ingest(spark, f"{root}/land", f"{ns}.t", state_dir=f"{root}/state", format="csv", hints=hints, max_files_per_trigger=1, on_batch=silver)
+    assert [tuple(r) for r in silver.read(spark).collect()] == [("A", 2000, 1.5, 4)]
+    # The schema log is also looked up once before its first version and once for it.
+    assert listed.count(f"{root}/silver") == 1 and listed.count(f"{root}/state/_schemas") <= 2
