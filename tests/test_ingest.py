@@ -378,6 +378,34 @@ def test_one_column_csv_export_refuses_null(spark, tmp_dir):
         export_csv(spark.createDataFrame([("a",), (None,)], "v string"), f"{tmp_dir}/bad")
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_listing_a_batch_takes_few_tasks(spark, ws, fmt):
+    root, ns = ws
+    for i in range(60):
+        write(f"{root}/land/{i}.{fmt}", "id\n7\n" if fmt == "csv" else '{"id": 7}\n', 1_000 + i)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, during = spark.conf.get(setting), []
+
+    def seen(df):
+        during.append(int(df.sparkSession.conf.get(setting)))
+        return df
+
+    result = ingest(spark, f"{root}/land", f"{ns}.t", state_dir=f"{root}/state", format=fmt, max_files_per_trigger=50, transform=seen)
+    assert [(b.files, b.rows) for b in result.batches] == [(50, 50), (10, 10)]
+    assert max(during) < 50 and spark.conf.get(setting) == before
+
+
+def test_file_counts_of_many_batches(spark, ws):
+    # Spark merges its log of files every few batches; an empty file counts, a blank one adds no rows.
+    root, ns = ws
+    texts = ["", "\n \n", *['{"id": 7}\n'] * 21]
+    for i, text in enumerate(texts):
+        write(f"{root}/land/{i:02d}.json", text, 1_000 + i)
+    result = ingest(spark, f"{root}/land", f"{ns}.t", state_dir=f"{root}/state", format="json", max_files_per_trigger=2)
+    assert [b.files for b in result.batches] == [2] * 11 + [1]
+    assert [b.rows for b in result.batches] == [0] + [2] * 10 + [1]
+
+
 def test_state_is_listed_once_for_many_batches(spark, ws, monkeypatch):
     from driftwood.streaming.jobs import MeasureSilverUpsert
     from driftwood.streaming.schema_log import HadoopFiles
