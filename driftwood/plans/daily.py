@@ -19,7 +19,7 @@ from driftwood.session import new_run_dir
 from driftwood.sources.tables import load
 
 COUNTS = "server_name string, added_events bigint, total_events bigint, event_day date, run_day date"
-IDS = "meta_id string, event_day date, run_day date"
+EVENTS = "meta_id string, server_name string, event_day date, run_day date"
 
 
 def _day(seconds) -> F.Column:
@@ -33,6 +33,13 @@ def captured_events(events: DataFrame) -> DataFrame:
     return found.select("meta_id", "server_name", _day(F.col("timestamp")).alias("event_day"), _day(F.col("captured")).alias("run_day"))
 
 
+def events_by_run_day(events: DataFrame) -> DataFrame:
+    """The rows of :func:`captured_events`, kept as one partition for each ``run_day``, so that a run reads only its own."""
+    folder = new_run_dir(events.sparkSession, "captured-events")
+    events.write.mode("overwrite").partitionBy("run_day").parquet(folder)
+    return events.sparkSession.read.schema(EVENTS).parquet(folder)
+
+
 def published_counts(spark: SparkSession, folder: str) -> DataFrame:
     """All counts published so far. The count of a site and day in force is that of the latest ``run_day``."""
     return spark.read.schema(COUNTS).parquet(f"{folder}/counts")
@@ -41,15 +48,17 @@ def published_counts(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_daily_counts(events: DataFrame, run_day: dt.date, folder: str) -> None:
     """Take in the events of one ``run_day`` (rows as from :func:`captured_events`), in the order of days."""
     spark = events.sparkSession
-    for name, schema in (("counts", COUNTS), ("ids", IDS)):
+    for name, schema in (("counts", COUNTS), ("ids", EVENTS)):
         spark.createDataFrame([], schema).write.mode("append").parquet(f"{folder}/{name}")
     today = events.where(F.col("run_day") == F.lit(run_day)).drop("run_day")
     days = [r.event_day for r in today.select("event_day").distinct().collect()]
     before = F.col("event_day").isin(days) & (F.col("run_day") < F.lit(run_day))
-    taken = spark.read.schema(IDS).parquet(f"{folder}/ids").where(before).select("meta_id", "event_day")
+    taken = spark.read.schema(EVENTS).parquet(f"{folder}/ids").where(before).select("meta_id", "event_day")
     new = today.join(taken, ["meta_id", "event_day"], "left_anti")
-    _write(new.select("meta_id", "event_day"), run_day, f"{folder}/ids")
+    _write(new.select("meta_id", "server_name", "event_day"), run_day, f"{folder}/ids")
 
+    own = (F.col("event_day").isNull() | F.col("event_day").isin(days)) & (F.col("run_day") == F.lit(run_day))
+    new = spark.read.schema(EVENTS).parquet(f"{folder}/ids").where(own)
     added = new.groupBy("server_name", "event_day").agg(F.count(F.lit(1)).alias("added_events"))
     earlier = published_counts(spark, folder).where(before).groupBy("server_name", "event_day").agg(F.max("total_events").alias("earlier"))
     total = F.col("added_events") + F.coalesce("earlier", F.lit(0))
@@ -78,7 +87,7 @@ SELECT *, sum(added_events) OVER (PARTITION BY server_name, event_day ORDER BY r
 def daily_activity_refresh_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """One run for each day on which events were captured, and all counts published by them."""
     folder = folder or new_run_dir(spark, "daily-counts")
-    events = captured_events(load(spark, tables_dir, "change_events"))
+    events = events_by_run_day(captured_events(load(spark, tables_dir, "change_events")))
     for row in events.select("run_day").distinct().orderBy("run_day").collect():
         refresh_daily_counts(events, row.run_day, folder)
     return published_counts(spark, folder).select("server_name", "event_day", "run_day", "added_events", "total_events")

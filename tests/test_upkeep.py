@@ -63,6 +63,21 @@ def test_daily_counts_of_late_and_repeated_events(spark, tmp_dir):
     assert all(os.path.getmtime(p) == t for p, t in written.items())
 
 
+def test_daily_runs_read_only_their_own_events(spark, tmp_dir, monkeypatch):
+    rows = [edit(i, i % 3 * DAY) for i in range(9)]
+    spark.createDataFrame(rows, EVENT).withColumn("server_name", daily.F.lit("s")).write.parquet(f"{tmp_dir}/change_events.parquet")
+    refresh, plans = daily.refresh_daily_counts, []
+
+    def watched(events, run_day, folder):
+        plans.append(events.where(daily.F.col("run_day") == run_day)._jdf.queryExecution().executedPlan().toString())
+        refresh(events, run_day, folder)
+
+    monkeypatch.setattr(daily, "refresh_daily_counts", watched)
+    assert {r.added_events for r in daily.daily_activity_refresh_job(spark, tmp_dir).collect()} == {3}
+    assert len(plans) == 3
+    assert all("PartitionFilters: [isnotnull(run_day" in p and "Exchange" not in p for p in plans)
+
+
 def plain_history(rows: list[tuple]) -> list[tuple]:
     """From (document, requested_at, response_id, fields)."""
     out = []
