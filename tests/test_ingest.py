@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import threading
 import uuid
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from driftwood.sources.files import FormatDetectionError, detect_format, detect_formats, list_files
 from driftwood.sources.tables import ensure_schema
 from driftwood.streaming.ingest import DEFAULT_RESCUE_COLUMN, ingest, read_bronze
+from driftwood.streaming.jobs import run_bronze_job
 from driftwood.streaming.schema_log import SchemaLog
 
 
@@ -293,6 +295,22 @@ def test_bronze_job_command_line(spark, tmp_dir, capsys):
     assert {f"{prefix}bronze", f"{prefix}silver", f"{prefix}gold"} <= {d.name for d in spark.catalog.listDatabases()}
 
 
+def test_bronze_job_ingests_directories_at_the_same_time(spark, tmp_dir):
+    for name in ("a", "b"):
+        write(f"{tmp_dir}/landing/{name}/x.csv", "k,v\n1,2\n")
+    met = threading.Barrier(2)
+
+    def wait_for_the_other(rows):
+        met.wait(timeout=60)
+        return rows
+
+    prefix = f"t{uuid.uuid4().hex[:8]}_"
+    options = dict(namespace_prefix=prefix, location_root=f"{tmp_dir}/wh", transform=wait_for_the_other)
+    runs = run_bronze_job(spark, f"{tmp_dir}/landing", f"{tmp_dir}/state", **options)
+    assert [(r.landing_dir, r.files, r.rows) for r in runs] == [("a", 1, 1), ("b", 1, 1)]
+    assert [read_bronze(spark, r.table).select("k", "v").first() for r in runs] == [(1, 2), (1, 2)]
+
+
 def test_processing_time_trigger_runs_until_timeout(spark, ws):
     root, ns = ws
     write(f"{root}/land/a.json", '{"id":1}\n{"id":2}\n', 1_000)
