@@ -59,6 +59,24 @@ def test_format_detection_empty_dir(spark, tmp_dir):
     assert detect_formats(files).first()["error"] == "empty directory"
 
 
+def test_format_detection_in_path_order(spark, tmp_dir):
+    for n in ["a b%20/z.json", "a b.csv/_x.csv", "a c.csv", "_k=1/a.csv", ".a/a.csv", "a.txt"]:
+        write(f"{tmp_dir}/_l[1] %41/{n}", "")
+    assert detect_format(spark, f"{tmp_dir}/_l[1] %41") == "json"
+    with pytest.raises(FormatDetectionError, match="empty directory"):
+        detect_format(spark, f"{tmp_dir}/missing")
+
+
+def test_format_detection_takes_no_call_for_each_file(spark, tmp_dir, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: calls.append(a) or send(*a, **k))
+    for i in range(400):
+        write(f"{tmp_dir}/many/{i}.csv", "x\n")
+    assert detect_format(spark, f"{tmp_dir}/many") == "csv"
+    assert 0 < len(calls) < 400
+
+
 def test_listing_includes_empty_files_and_odd_names(spark, tmp_dir):
     write(f"{tmp_dir}/l/a b[1]=x.csv", "")
     write(f"{tmp_dir}/l/sub/c.json", "{}\n")
